@@ -32,7 +32,9 @@ def number_rows(df: DataFrame, order_cols: list, group_cols: list[str] | None =
     per_part = numbered.groupBy(*groups, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
     )
-    w = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    w = (Window.partitionBy(*groups) if groups else Window).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     offsets = per_part.select(
         *groups, "_part", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset")
     )

@@ -14,7 +14,6 @@ TARGET = "target"
 ID_COLS = ["row_id", "observed_at", "loaded_at"]
 NUMERIC_FEATURES = ["feature_1", "feature_2", "feature_3", "feature_4", "feature_5", "sparse_reading"]
 TEXT_COLUMNS = ["site", "note", "category_a", "category_b"]
-MODEL_ORDER = ["LinearRegression", "DecisionTree", "RandomForest"]
 CSV_ID_COLS = ["row_id", "file_name", "line_no"]
 
 

@@ -8,6 +8,7 @@ shared storage that every executor and the driver can reach.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,16 +20,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The setting is read from the session (or the SparkContext when it was set
-    there). It is an error when neither names one: a machine-local temporary
-    folder would not survive the loss of an executor on a cluster.
+    there). On a cluster it is an error when neither names one: a
+    machine-local temporary folder would not survive the loss of an executor.
+    A local-mode session without the setting gets a fresh temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; name a shared folder for outputs and checkpoints"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; name a shared folder for outputs and checkpoints"
+            )
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is the shared folder.
+        root = tempfile.mkdtemp(prefix="tabforge-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root.rstrip("/")
