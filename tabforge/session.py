@@ -8,8 +8,10 @@ shared storage that every executor and the driver can reach.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,23 @@ def tune_for_tables(spark: SparkSession) -> None:
 def table(spark: SparkSession, tables_dir: str, name: str):
     """Read one table of a folder of Parquet tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executors' Python workers.
+
+    Batch functions defined in the package are pickled by reference, so the
+    workers must import it. The package is zipped once per SparkContext and
+    added with ``addPyFile`` (what ``--py-files`` does at submit time).
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="tabforge-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "tabforge"), "zip", root_dir=pkg.parent, base_dir=pkg.name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

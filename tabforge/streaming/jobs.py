@@ -108,7 +108,7 @@ def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
             [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
             + CSV_STREAM_SCHEMA.fields
         )
-    ).parquet(f"{root}/table")
+    ).parquet(f"{root}/table").drop("batch_id")
 
 
 def stream_engineer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
