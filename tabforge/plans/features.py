@@ -10,9 +10,7 @@ from pyspark.sql import types as T
 
 from tabforge.functions.columns import q
 from tabforge.functions.random import standard_normal
-from tabforge.functions.rowstats import row_mean as mean_expr
-from tabforge.functions.rowstats import row_range as range_expr
-from tabforge.functions.rowstats import row_std as std_expr
+from tabforge.functions.rowstats import with_row_stats
 from tabforge.operators.features import (
     chunk_dedup_with_stats,
     engineer_features as engineer,
@@ -28,20 +26,20 @@ ROW_COLUMNS = ["feature_1", "feature_2", "feature_3", "feature_4", "feature_5",
 
 def row_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per row, the mean of its non-missing measurements (target included)."""
-    df = observations(spark, tables_dir)
-    return df.select("row_id", "loaded_at", mean_expr(df, ROW_COLUMNS).alias("feature_mean"))
+    df = with_row_stats(observations(spark, tables_dir), ROW_COLUMNS)
+    return df.select("row_id", "loaded_at", "feature_mean")
 
 
 def row_std(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per row, the sample standard deviation of its non-missing measurements."""
-    df = observations(spark, tables_dir)
-    return df.select("row_id", "loaded_at", std_expr(df, ROW_COLUMNS).alias("feature_std"))
+    df = with_row_stats(observations(spark, tables_dir), ROW_COLUMNS)
+    return df.select("row_id", "loaded_at", "feature_std")
 
 
 def row_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per row, the largest minus the smallest non-missing measurement."""
-    df = observations(spark, tables_dir)
-    return df.select("row_id", "loaded_at", range_expr(df, ROW_COLUMNS).alias("feature_range"))
+    df = with_row_stats(observations(spark, tables_dir), ROW_COLUMNS)
+    return df.select("row_id", "loaded_at", "feature_range")
 
 
 def engineer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
