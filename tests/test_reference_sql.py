@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from helpers import rows_of
+from helpers import same_rows
 from tabforge.plans import features, jobs, modeling, preprocessing, profiling
 from tabforge.plans.reference_sql import reference_sql
 
@@ -13,8 +13,9 @@ TABLES = ["observations", "new_observations", "predictions", "csv_lines", "prepr
 
 def query_function(name):
     for module in MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
+        fn = getattr(module, name, None)
+        if fn is not None and fn.__module__ == module.__name__:
+            return fn
     raise KeyError(name)
 
 
@@ -29,7 +30,7 @@ def duck(sf01):
 
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_query_matches_reference_sql(spark, sf01, duck, name):
-    got = rows_of(query_function(name)(spark, sf01).collect())
-    want = rows_of(duck.execute(reference_sql()[name]).fetchall())
+    got = query_function(name)(spark, sf01).collect()
+    want = duck.execute(reference_sql()[name]).fetchall()
     assert len(got) == len(want)
-    assert got == want
+    assert same_rows(got, want)
