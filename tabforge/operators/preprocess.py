@@ -57,7 +57,11 @@ STATE_SCHEMA = T.StructType(
 
 @dataclass
 class PreprocessState:
-    """Everything a fit learns; see ``to_table`` for its stored layout."""
+    """Everything a fit learns; see ``to_table`` for its stored layout.
+
+    ``fences`` (the capping bounds) are kept in memory only: the stored table
+    has no place for them, so a state rebuilt from a table has none.
+    """
 
     target: str
     columns: list[str]
@@ -66,6 +70,7 @@ class PreprocessState:
     modes: dict[str, str] = field(default_factory=dict)
     means: dict[str, float] = field(default_factory=dict)
     scales: dict[str, float] = field(default_factory=dict)
+    fences: dict[str, tuple[float, float]] = field(default_factory=dict)
     vocab_sizes: dict[str, int] = field(default_factory=dict)
     inline_vocab: dict[str, list[str]] = field(default_factory=dict)
     vocabulary: DataFrame | None = None
@@ -336,6 +341,7 @@ class Preprocessor:
             q1, q3 = quart[c]
             iqr = q3 - q1
             lo, hi = q1 - 1.5 * iqr, q3 + 1.5 * iqr
+            st.fences[c] = (lo, hi)
             capped_exprs[c] = F.when(q(c) < F.lit(lo), F.lit(lo)).when(q(c) > F.lit(hi), F.lit(hi)).otherwise(q(c))
         if num:
             capped = filled.select(*[capped_exprs[c].alias(c) for c in num])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabforge.operators.drift import drift_report
 from tabforge.operators.preprocess import PreprocessModel, Preprocessor
 from tabforge.plans.tables import ID_COLS, TARGET, new_observations, observations, preprocess_state
 from tabforge.session import output_path
@@ -35,6 +36,16 @@ def preprocess_state_fit(spark: SparkSession, tables_dir: str, output_dir: str |
     return spark.read.parquet(path)
 
 
+def score_new_rows_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature, how many new rows are missing, outside the capping fences or unseen.
+
+    The state is fitted on the labelled table; the report covers every new
+    row, so it shows what the model will meet before the rows are scored.
+    """
+    pre, _ = fit_observations(spark, tables_dir)
+    return drift_report(pre.model, new_observations(spark, tables_dir))
+
+
 def vocabulary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted category codes as (column_name, value, code) rows."""
     pre, _ = fit_observations(spark, tables_dir)

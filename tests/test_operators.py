@@ -218,3 +218,40 @@ def test_conflicting_targets_and_reattach(spark):
     restored, conflicts = cleaning.reattach_target(rows, df, ["row_id"], "target")
     assert sorted(restored.collect()) == [(1, 1.0), (1, 1.0)]
     assert [r.row_id for r in conflicts.collect()] == [2]
+
+
+def test_drift_report_counts_against_fitted_state(spark):
+    from tabforge.operators.drift import drift_report
+
+    train = spark.createDataFrame(
+        [(i, float(x) if x is not None else None, s, float(i)) for i, (x, s) in enumerate(
+            [(1, "a"), (2, "a"), (3, "b"), (4, "b"), (5, "c"), (6, "a"), (7, "b"), (8, "c"), (None, None)]
+        )],
+        "id long, x double, s string, target double",
+    )
+    pre = Preprocessor(target="target", id_cols=["id"], drop_threshold=0.5)
+    pre.fit_transform(train)
+    fresh = spark.createDataFrame(
+        [(10, -2.0, "a"), (11, 11.0, "d"), (12, 10.5, None), (13, float("nan"), "e"), (14, None, "b"), (15, 5.0, "A")],
+        "id long, x double, s string",
+    )
+    got = {r.column_name: r for r in drift_report(pre.model, fresh).collect()}
+
+    filled = np.array([1, 2, 3, 4, 5, 6, 7, 8, np.median([1, 2, 3, 4, 5, 6, 7, 8])], dtype=float)
+    q1, q3 = np.percentile(filled, [25, 75])
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    xs = [-2.0, 11.0, 10.5, float("nan"), None, 5.0]
+    present = [v for v in xs if v is not None and not math.isnan(v)]
+    x = got["x"]
+    assert (x.n_rows, x.n_missing) == (6, 2)
+    assert close(x.lower_fence, lo) and close(x.upper_fence, hi)
+    assert (x.n_below, x.n_above) == (sum(v < lo for v in present), sum(v > hi for v in present))
+    assert close(x.outside_share, 2 / 6) and x.n_unseen is None
+    s = got["s"]
+    assert (s.n_missing, s.n_unseen, s.n_below) == (1, 3, None)
+    assert close(s.unseen_share, 0.5)
+
+    stored = PreprocessModel.from_table(pre.state.to_table(spark))
+    again = {r.column_name: r for r in drift_report(stored, fresh).collect()}
+    assert again["x"].lower_fence is None and again["x"].n_below is None and again["x"].n_missing == 2
+    assert again["s"].n_unseen == 3
