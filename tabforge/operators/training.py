@@ -40,6 +40,7 @@ from tabforge.operators.metrics import (
     prediction_metrics,
     summarize_folds,
 )
+from tabforge.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +51,10 @@ ROWS_PER_TRAINING_PARTITION = 500_000
 MAX_TRAINING_PARTITIONS = 4000
 # Per-task memory for split statistics; every concurrent task holds one buffer.
 STATS_MEMORY_MB = 128
+# Tree levels between checkpoints of MLlib's per-row node assignments; each
+# checkpoint is written below the shared checkpoint folder and ends the lineage
+# a lost executor would otherwise have to replay from the first level.
+CHECKPOINT_INTERVAL = 10
 
 
 @dataclass
@@ -100,6 +105,7 @@ def random_forest(
             "bootstrap": True,
             "maxMemoryInMB": STATS_MEMORY_MB,
             "cacheNodeIds": True,
+            "checkpointInterval": CHECKPOINT_INTERVAL,
         },
     )
 
@@ -229,7 +235,10 @@ def fit_linear_folds(data: DataFrame, features: list[str], label: str, k: int) -
     return fits
 
 
-def _mllib_estimator(spec: ModelSpec, features_col: str, label: str):
+def _mllib_estimator(spec: ModelSpec, features_col: str, label: str, spark=None):
+    if spark is not None:
+        # MLlib checkpoints only when the SparkContext names a folder.
+        checkpoint_root(spark)
     if spec.kind == "tree":
         return DecisionTreeRegressor(featuresCol=features_col, labelCol=label, **spec.params)
     if spec.kind == "forest":
@@ -325,7 +334,7 @@ class Trainer:
 
             def fit_one(f, spec=spec, vec=vec):
                 train = vec if f is None else vec.where(F.col("_fold") != f)
-                return _mllib_estimator(spec, "_features", self.target).fit(train)
+                return _mllib_estimator(spec, "_features", self.target, train.sparkSession).fit(train)
 
             # The fits are independent Spark jobs; submitting them together
             # keeps the cluster busy while each waits on its own shuffles.
@@ -372,7 +381,7 @@ def fit_full(
         b0, beta = fit_linear_folds(data, features, target, 2)[None]
         return FittedModel(spec.name, "linear", features, b0, [float(b) for b in beta]), data
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(data)
-    mllib = _mllib_estimator(spec, "_features", target).fit(vec)
+    mllib = _mllib_estimator(spec, "_features", target, vec.sparkSession).fit(vec)
     return FittedModel(spec.name, spec.kind, features, mllib=mllib), data
 
 
