@@ -55,13 +55,17 @@ def map_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_batches_cross_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A chunk-level function (dedup within the chunk, chunk statistics) over 8 chunks."""
+    """A chunk-level function (dedup within the chunk, chunk statistics) per Arrow batch.
+
+    The chunks are the Arrow batches of the scan's own tasks, so the number
+    of tasks grows with the table instead of being fixed.
+    """
     df = observations(spark, tables_dir)
     schema = T.StructType(
         df.schema.fields
         + [T.StructField("chunk_rows", T.LongType()), T.StructField("chunk_target_mean", T.DoubleType())]
     )
-    return run_batches(df, chunk_dedup_with_stats, schema, n_chunks=8)
+    return run_batches(df, chunk_dedup_with_stats, schema)
 
 
 # Weights of the synthetic target, its noise std and seed.

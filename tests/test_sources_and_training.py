@@ -82,6 +82,34 @@ def test_batch_function_equals_native_features(spark, sf001):
     assert rows_of(batched.collect(), 12) == rows_of(native.collect(), 12)
 
 
+def test_chunk_function_sees_whole_chunks(spark):
+    from tabforge.operators.features import chunk_dedup_with_stats
+
+    # Small made-up rows with repeats and a missing target; one partition and
+    # one Arrow batch make the whole table a single chunk.
+    pdf = pd.DataFrame(
+        {"row_id": [1, 1, 2, 3, 3, 4], "target": [1.0, 1.0, 2.0, 4.0, 5.0, None]}
+    )
+    df = spark.createDataFrame(pdf).coalesce(1)
+    schema = "row_id long, target double, chunk_rows long, chunk_target_mean double"
+    got = map_batches(df, chunk_dedup_with_stats, schema).orderBy("row_id", "target").toPandas()
+    want = pdf.drop_duplicates()
+    assert got["row_id"].tolist() == [1, 2, 3, 3, 4]
+    assert set(got["chunk_rows"]) == {len(want)}
+    assert got["chunk_target_mean"].iloc[0] == pytest.approx(want["target"].mean())
+
+    # Over many chunks, each chunk keeps its own distinct rows: no chunk emits
+    # more rows than it reports, and every key survives somewhere.
+    many = spark.range(0, 5000, numPartitions=7).select(
+        (F.col("id") % 300).alias("row_id"), (F.col("id") % 300).cast("double").alias("target")
+    )
+    out = map_batches(many, chunk_dedup_with_stats, schema)
+    groups = out.groupBy("chunk_rows", "chunk_target_mean").count().collect()
+    assert all(g["count"] % g["chunk_rows"] == 0 for g in groups)
+    assert 300 <= out.count() < 5000
+    assert out.select("row_id").distinct().count() == 300
+
+
 def test_batch_function_errors_fail_the_job(spark):
     df = spark.range(10)
 
