@@ -23,6 +23,8 @@ from tabforge.functions.columns import as_double_or_null
 EXACT_BUFFER_LIMIT = 2_000_000
 BRACKET_LIMIT = 100_000
 APPROX_ACCURACY = 10_000
+# Largest accuracy handed to percentile_approx (an int argument).
+MAX_ACCURACY = 1 << 30
 
 
 def _values(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -99,16 +101,22 @@ def kth_values(
     """The k-th smallest value (0-based) of each (column, k), by bracketing."""
     index = {c: i for i, c in enumerate(cols)}
     vals = _values(df, cols)
-    state = {t: {"lo": None, "hi": None, "below": 0, "within": counts[t[0]]} for t in targets}
+    # A bracket is an interval of values holding ``within`` values, ``below``
+    # values lying under it; an open end excludes the value at that end.
+    state = {
+        t: {"lo": None, "hi": None, "lo_open": False, "hi_open": False, "below": 0, "within": counts[t[0]]}
+        for t in targets
+    }
     result: dict[tuple[str, int], float] = {}
 
     def in_bracket(t):
+        b = state[t]
         v = F.col(f"v{index[t[0]]}")
         cond = v.isNotNull()
-        if state[t]["lo"] is not None:
-            cond = cond & (v >= F.lit(state[t]["lo"]))
-        if state[t]["hi"] is not None:
-            cond = cond & (v <= F.lit(state[t]["hi"]))
+        if b["lo"] is not None:
+            cond = cond & ((v > F.lit(b["lo"])) if b["lo_open"] else (v >= F.lit(b["lo"])))
+        if b["hi"] is not None:
+            cond = cond & ((v < F.lit(b["hi"])) if b["hi_open"] else (v <= F.lit(b["hi"])))
         return cond
 
     pending = list(targets)
@@ -142,21 +150,30 @@ def kth_values(
             proposals[t] = (lo, hi)
             v = F.col(f"v{index[t[0]]}")
             old = in_bracket(t)
-            counts_aggs.append(F.count_if(old & (v < F.lit(lo))).alias(f"below{j}"))
-            counts_aggs.append(F.count_if(old & (v >= F.lit(lo)) & (v <= F.lit(hi))).alias(f"within{j}"))
+            counts_aggs += [
+                F.count_if(old & (v < F.lit(lo))).alias(f"below{j}"),
+                F.count_if(old & (v == F.lit(lo))).alias(f"atlo{j}"),
+                F.count_if(old & (v > F.lit(lo)) & (v < F.lit(hi))).alias(f"inside{j}"),
+                F.count_if(old & (v == F.lit(hi))).alias(f"athi{j}"),
+            ]
         got = vals.agg(*counts_aggs).collect()[0]
         for j, t in enumerate(pending):
             lo, hi = proposals[t]
-            below = state[t]["below"] + int(got[f"below{j}"])
-            within = int(got[f"within{j}"])
             k = t[1]
-            if below <= k < below + within:
-                if lo == hi:
-                    result[t] = float(lo)
-                else:
-                    state[t] = {"lo": lo, "hi": hi, "below": below, "within": within}
+            below = state[t]["below"] + int(got[f"below{j}"])
+            at_lo, inside, at_hi = int(got[f"atlo{j}"]), int(got[f"inside{j}"]), int(got[f"athi{j}"])
+            # A value repeated across the rank is the answer however often it
+            # repeats; otherwise the bracket shrinks to the values strictly
+            # between the proposed ends, so every hit removes both ends.
+            if below <= k < below + at_lo:
+                result[t] = float(lo)
+            elif lo != hi and below + at_lo <= k < below + at_lo + inside:
+                state[t] = {"lo": lo, "hi": hi, "lo_open": True, "hi_open": True,
+                            "below": below + at_lo, "within": inside}
+            elif lo != hi and below + at_lo + inside <= k < below + at_lo + inside + at_hi:
+                result[t] = float(hi)
         pending = [t for t in pending if t not in result]
-        accuracy *= 2
+        accuracy = min(accuracy * 2, MAX_ACCURACY)
     return result
 
 

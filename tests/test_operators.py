@@ -202,6 +202,22 @@ def test_bracketed_quantiles_equal_exact(spark):
     assert kth[("x", 0)] == clean.min() and kth[("x", 4999)] == clean.max()
 
 
+def test_bracketed_ranks_across_a_hot_value(spark):
+    # One value holds a third of the rows; ranks at both edges of its run and
+    # next to it must still come out exactly.
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([np.round(rng.normal(size=4000), 3), np.full(2000, 0.5)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double").repartition(6)
+    ordered = np.sort(vals)
+    first = int(np.searchsorted(ordered, 0.5, "left"))
+    last = int(np.searchsorted(ordered, 0.5, "right")) - 1
+    ranks = sorted({0, first - 1, first, first + 1, last - 1, last, last + 1, len(vals) - 1})
+    got = kth_values(df, ["x"], {"x": len(vals)}, [("x", k) for k in ranks], bracket_limit=20)
+    assert {k: got[("x", k)] for k in ranks} == {k: float(ordered[k]) for k in ranks}
+    forced = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], buffer_limit=10)["x"]
+    assert forced == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])))
+
+
 def test_distributed_codes_match_sorted_order(spark):
     words = [f"w{i % 37:03d}" for i in range(500)] + ["Zeta", " lead", "ä"]
     df = spark.createDataFrame([("c", w) for w in words], "column_name string, value string").repartition(6)
