@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabforge.llm import quality_rules
+from tabforge.llm.line_dedup import drop_repeated_lines
 from tabforge.llm.minhash import NearDuplicates
+from tabforge.llm.mixing import Mixture
+from tabforge.llm.packing import Packer
+from tabforge.llm.secret_scan import find_secrets
 from tabforge.llm.substring_dedup import RepeatedPassages
 from tabforge.llm.tables import read
+from tabforge.llm.token_counts import section_tokens
+from tabforge.llm.toxicity import fit_toxicity, score_toxicity
 from tabforge.llm.vector_dedup import NearVectors
 
 
@@ -31,3 +40,56 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select(
         F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
     )
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines of passages that an earlier one holds."""
+    return drop_repeated_lines(read(spark, tables_dir, "documents"))
+
+
+def quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality measurements, failed rules and verdict."""
+    entries = quality_rules.ledger(read(spark, tables_dir, "documents"))
+    return entries.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~quality_rules.passes("base-1")).alias("base_failed"), quality_rules.passes("full-1").alias("kept"), "failed",
+    )
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document, from one encoding of the whole text."""
+    found = section_tokens(read(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its source's target and the words that the mix takes from it."""
+    texts, used = Mixture().mix(read(spark, tables_dir, "documents"))
+    taken = used.groupBy("id").agg(F.sum("words").alias("taken"))
+    return texts.join(taken, "id", "left").select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in every document."""
+    return find_secrets(read(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of at most 4,096 tokens."""
+    packer = Packer(tokenizer_file("word_bpe_49k.json"), capacity=4096, end_id=1)
+    return packer.pack(read(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labelled ones."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels.where(~held_out)), score_col="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
