@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of the documents with their places in training sequences."""
-    return Packer(queries.tokenizer_file("word_bpe_49k.json")).pack(docs, keep_ids=True)
+    return Packer(queries.tokenizer_file("word_bpe_49k.json")).pack(docs, keep_ids=True).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
