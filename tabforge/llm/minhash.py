@@ -14,13 +14,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.components import connected_components
 from tabforge.llm.tables import stored
-from tabforge.llm.words import WordHasher, mix, runs_within, sequence_hashes, split_words, text_blocks
+from tabforge.llm.words import WordHasher, mix, sequence_hashes, split_words, text_blocks
 from tabforge.session import ship_package
 
 
@@ -38,6 +39,7 @@ class NearDuplicates:
     percent: int = 80
     chunks: int = 8
     chunk_size: int = 4
+    block: int = 128
 
     def _sets(self, batch: pa.RecordBatch, id_col: str, text_col: str, hasher: WordHasher) -> Iterator[tuple[int, np.ndarray]]:
         for rows, data, bounds in text_blocks(batch, text_col):
@@ -122,9 +124,6 @@ class NearDuplicates:
             100 * both >= self.percent * (F.size("x") + F.size("y") - both)
         ).select("a", "b")
 
-    def _fits(self, common: F.Column, a: F.Column, b: F.Column) -> F.Column:
-        return 100 * common >= self.percent * (a + b - common)
-
     def groups(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """(id, n_shingles, component_id) of every text."""
         signed = stored(self.signatures(docs, id_col, text_col), "signatures")
@@ -142,11 +141,10 @@ class NearDuplicates:
         weight = shared.groupBy("id").agg(F.sum("n").alias("weight")).join(sizes, "id")
         weighed = shared.select("key", "id").join(weight, "id")
         middle = weighed.groupBy("key").agg(F.max(F.struct("weight", F.negative("id").alias("id"), "n_shingles")).alias("m"))
-        least = F.least("n_shingles", "m.n_shingles")
-        pairs = weighed.join(middle, "key").where(F.col("id") != -F.col("m.id")).where(
-            self._fits(least, F.col("n_shingles"), F.col("m.n_shingles"))
-        )
-        pairs = stored(pairs.select(F.col("id").alias("a"), F.negative("m.id").alias("b")).distinct(), "pairs")
+        middle = stored(middle.select("key", F.negative("m.id").alias("middle"), F.col("m.n_shingles").alias("size")), "middles")
+        fits = 100 * F.least("n_shingles", "size") >= self.percent * F.greatest("n_shingles", "size")
+        pairs = weighed.join(middle, "key").where(F.col("id") != F.col("middle")).where(fits)
+        pairs = stored(pairs.select(F.col("id").alias("a"), F.col("middle").alias("b")).distinct(), "pairs")
 
         wanted = shared.select("id").distinct()
         texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -154,42 +152,60 @@ class NearDuplicates:
         links = stored(self._confirmed(pairs, sets), "confirmed")
         found = connected_components(links, "a", "b")
 
-        links = links.unionAll(self._across(shared, found, sizes, sets))
+        links = links.unionAll(self._across(shared, middle.select("key", "middle"), found, sets))
         found = connected_components(links, "a", "b").withColumnRenamed("component_id", "group")
         classes = reps.join(found, "id", "left").select(*same, F.coalesce("group", "id").alias("component_id"))
         return signed.join(classes, same, "left").select(
             "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
         )
 
-    def _across(self, shared: DataFrame, found: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
+    def _compare(self, rows: pd.DataFrame) -> pd.DataFrame:
+        """Links that join components among the texts of one tile, found on their full sets."""
+        size = rows.shingles.map(len).to_numpy()
+        first = np.concatenate([[0], np.cumsum(size)])
+        flat = np.concatenate(rows.shingles.to_list())
+        order = np.argsort(flat, kind="stable")
+        new = np.concatenate([[True], np.diff(flat[order]) != 0])
+        run_first, run = np.flatnonzero(new), np.empty(len(flat), dtype=np.int64)
+        run[order] = np.cumsum(new) - 1
+        run_size = np.diff(np.append(run_first, len(flat)))
+        holder = np.repeat(np.arange(len(rows)), size)[order]
+        component, ids, links = rows.component.to_numpy().copy(), rows.id.to_numpy(), []
+        for text in range(len(rows)):
+            if (component == component[text]).all():
+                break
+            own = run[first[text] : first[text + 1]]
+            held = run_size[own]
+            at = np.repeat(run_first[own] - np.cumsum(held) + held, held) + np.arange(held.sum())
+            both = np.bincount(holder[at], minlength=len(rows))
+            near = 100 * both >= self.percent * (size[text] + size - both)
+            for other in np.flatnonzero(near):
+                if component[other] != component[text]:
+                    links.append((ids[text], ids[other]))
+                    component[component == component[other]] = component[text]
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+    def _across(self, shared: DataFrame, middle: DataFrame, found: DataFrame, sets: DataFrame) -> DataFrame:
         """Links between texts that share a key but are not yet in one component.
 
-        A shingle that no other open text has cannot be in common with one.
-        Counting these bounds the similarity of two texts from above, and only
-        pairs that the bound allows are compared.
+        Keys with the same middle text hold much the same texts, so these are
+        compared together. They are dealt into blocks, and every two blocks
+        meet in one tile, which returns only links that join components.
         """
         placed = shared.select("key", "id").join(found, "id", "left").withColumn(
             "component", F.coalesce("component_id", "id")
         )
         open_keys = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        still_open = stored(placed.join(open_keys, "key").select("key", "id", "component"), "open")
-        ids = still_open.select("id").distinct()
-        own = (
-            sets.join(ids, "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
-            .groupBy("id").agg(F.count("*").alias("own"))
-        )
-        bound = sizes.join(ids, "id", "left_semi").join(own, "id", "left").select(
-            "id", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common")
-        )
-        # A text that could be similar only to a smaller one than itself still has common / n_shingles as its bound.
-        bound = stored(bound.where(100 * F.col("common") >= self.percent * F.col("n_shingles")), "bounds")
-        left = still_open.join(bound, "id")
-        right = left.select("key", *[F.col(c).alias(f"{c}_2") for c in ("id", "component", "n_shingles", "common")])
-        pairs = left.join(right, "key").where("id < id_2 AND component <> component_2").where(
-            self._fits(F.least("common", "common_2"), F.col("n_shingles"), F.col("n_shingles_2"))
+        members = placed.join(open_keys.join(middle, "key"), "key").select("middle", "id", "component").distinct()
+        members = stored(members, "open")
+        blocks = members.groupBy("middle").agg(F.ceil(F.count("*") / self.block).cast("int").alias("blocks"))
+        dealt = members.join(blocks, "middle").select(
+            "middle", "id", "component", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"),
+            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
         )
-        return self._confirmed(pairs.select(F.col("id").alias("a"), F.col("id_2").alias("b")).distinct(), sets)
+        tiles = dealt.select("middle", "id", "component", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"))
+        compare = self._compare
+        return tiles.join(sets, "id").groupBy("middle", "row", "column").applyInPandas(lambda rows: compare(rows), "a long, b long")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rule: NearDuplicates = NearDuplicates()) -> DataFrame:
