@@ -163,7 +163,8 @@ class Mixture:
         low = F.greatest("begin", F.col("block") * self.block)
         high = F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * self.block)
         parts = parts.select("id", "code", "block", (low - F.col("begin")).alias("begin"), (high - low).alias("words"))
-        used = self.slots(docs, table).join(parts, ["code", "block"]).select("shard", "id", "begin", "words")
+        # Spark cannot foresee how many slots a draw stands for, and would broadcast them.
+        used = self.slots(docs, table).hint("merge").join(parts, ["code", "block"]).select("shard", "id", "begin", "words")
         return texts.drop("code"), used
 
 
