@@ -4,7 +4,8 @@ A window is a fixed number of consecutive words of one text. Two equal windows
 share their smallest short run of words, so it is enough to count these
 anchors, of which a text has far fewer than windows. Each partition counts its
 anchors in a count-min sketch; the merged sketch can only overestimate. A
-second pass groups the windows whose anchor may be repeated exactly.
+second pass groups what may be repeated exactly: first whole runs of windows
+with one anchor, then the single windows of the runs that this leaves open.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.llm.tables import stored
-from tabforge.llm.words import WordHasher, mix, runs_within, sequence_hashes, split_words, text_blocks
+from tabforge.llm.words import WordHasher, mix, runs_within, sequence_hashes, span_hashes, split_words, text_blocks
 from tabforge.session import ship_package
 
 _NONE = np.uint64(0)
@@ -92,10 +93,12 @@ class RepeatedPassages:
         sketch[bits.column("at").to_numpy()] = bits.column("bits").to_numpy()
         return sketch.view(np.uint64)
 
-    def _candidates(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-        """One row a text: its words' number and hash, and its windows that may be repeated."""
-        spark = docs.sparkSession
-        sketch = spark.sparkContext.broadcast(self._sketch(docs, text_col))
+    def _runs(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+        """(id, at, n, anchor, low, high): windows in a row with one anchor that may be repeated.
+
+        ``low`` and ``high`` are a 96-bit hash of all words that the run covers.
+        """
+        sketch = docs.sparkSession.sparkContext.broadcast(self._sketch(docs, text_col))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hasher, bits = WordHasher(), sketch.value
@@ -103,75 +106,122 @@ class RepeatedPassages:
                 for rows, data, bounds in text_blocks(batch, text_col):
                     starts, ends, first = split_words(data, bounds)
                     words = hasher(data, starts, ends)
-                    least, maybe = self._anchors(words, first)
-                    for row, cells in enumerate(self._cells(least)) if len(least) else ():
+                    least, valid = self._anchors(words, first)
+                    if not valid.any():
+                        continue
+                    text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(least)]
+                    opens = np.concatenate([[True], (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | ~valid[:-1]])
+                    at = np.flatnonzero(opens & valid)
+                    stops = np.flatnonzero(valid & np.append(opens[1:] | ~valid[1:], True)) + 1
+                    maybe = np.ones(len(at), dtype=bool)
+                    for row, cells in enumerate(self._cells(least[at])):
                         cells = cells + (row << self.cells_log2)
-                        maybe = maybe & ((bits[cells >> 6] >> (cells & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
-                    at = np.flatnonzero(maybe)
-                    low = sequence_hashes(words, self.window, seed=3)[at].view(np.int64)
-                    high = (sequence_hashes(words, self.window, seed=5)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                    cut = np.searchsorted(at, first)
-                    raw = data.tobytes()
-                    texts = [raw[a:b] for a, b in zip(bounds, bounds[1:])]
-                    open_ = np.diff(cut) > 0
-                    lists = lambda values: pa.ListArray.from_arrays(cut.astype(np.int32), pa.array(values))
+                        maybe &= ((bits[cells >> 6] >> (cells & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
+                    at, stops = at[maybe], stops[maybe]
+                    low, high = (span_hashes(words, at, stops + self.window - 1, seed) for seed in (3, 5))
                     yield pa.RecordBatch.from_arrays(
                         [
-                            rows.column(id_col).cast(pa.int64()),
-                            pa.array(np.diff(first).astype(np.int64)),
-                            pa.array([None if o else hashlib.sha256(b" ".join(t.split())).hexdigest() for o, t in zip(open_, texts)], pa.string()),
-                            pa.array([t if o else None for o, t in zip(open_, texts)], pa.binary()),
-                            lists((at - np.repeat(first[:-1], np.diff(cut))).astype(np.int32)),
-                            lists(low),
-                            lists(high),
+                            rows.column(id_col).cast(pa.int64()).take(pa.array(text[at])),
+                            pa.array((at - first[text[at]]).astype(np.int32)),
+                            pa.array((stops - at).astype(np.int32)),
+                            pa.array(least[at].view(np.int64)),
+                            pa.array(low.view(np.int64)),
+                            pa.array((high >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                         ],
-                        names=["id", "n_words", "digest", "body", "at", "low", "high"],
+                        names=["id", "at", "n", "anchor", "low", "high"],
                     )
 
-        ship_package(spark)
-        return docs.select(id_col, text_col).mapInArrow(
-            run, "id long, n_words long, digest string, body binary, at array<int>, low array<long>, high array<int>"
+        return docs.select(id_col, text_col).mapInArrow(run, "id long, at int, n int, anchor long, low long, high int")
+
+    def _judged(self, runs: DataFrame) -> DataFrame:
+        """(id, runs): the runs of each text that are repeated whole or need a closer look.
+
+        A run that occurs again word for word is settled. A single one can still
+        share windows with others of its anchor, so its windows are compared with
+        those of every other such run, each distinct one taken once.
+        """
+        place = F.struct("id", "at")
+        same = runs.groupBy("low", "high").agg(F.count("*").alias("times"), F.min(place).alias("first"))
+        known = stored(
+            runs.join(same, ["low", "high"]).select("id", "at", "n", "anchor", (F.col("times") > 1).alias("whole"), (place == F.col("first")).alias("leads")),
+            "runs",
+        )
+        single = known.where("NOT whole").select("anchor").distinct().withColumn("open", F.lit(True))
+        judged = known.join(single, "anchor", "left").select(
+            "id", F.struct("at", "n", "whole", (F.col("leads") & F.coalesce("open", F.lit(False))).alias("look")).alias("run")
+        )
+        return judged.groupBy("id").agg(F.collect_list("run").alias("runs"))
+
+    def _looked_up(self, docs: DataFrame, judged: DataFrame, id_col: str, text_col: str, digest_only: bool) -> DataFrame:
+        """One row a text: its result, or its words so far and the windows still to compare."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hasher = WordHasher()
+            for batch in batches:
+                for rows, data, bounds in text_blocks(batch, "text"):
+                    starts, ends, first = split_words(data, bounds)
+                    words = hasher(data, starts, ends) if len(starts) else np.zeros(0, np.uint64)
+                    out = []
+                    for i, (doc, found) in enumerate(zip(rows.column("id").to_pylist(), rows.column("runs").to_pylist())):
+                        own, found = words[first[i] : first[i + 1]], found or []
+                        body = data[bounds[i] : bounds[i + 1]].tobytes()
+                        settled = [(r["at"], r["at"] + r["n"]) for r in found if r["whole"]]
+                        look = np.array([k for r in found if r["look"] for k in range(r["at"], r["at"] + r["n"])], dtype=np.int64)
+                        low, high = (span_hashes(own, look, look + self.window, seed) for seed in (7, 9)) if len(look) else (look, look)
+                        windows = (look.astype(np.int32), low.view(np.int64), (high.astype(np.uint64) >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                        if all(r["whole"] for r in found):
+                            removed, kept = self._cut(body, len(own), settled, digest_only)
+                            out.append((doc, len(own), removed, kept, None, None, *windows))
+                        else:
+                            out.append((doc, len(own), None, None, body, [x for s in settled for x in s], *windows))
+                    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int32())]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
+
+        names = ["id", "n_words", "n_removed", "kept", "body", "settled", "at", "low", "high"]
+        texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(judged, "id", "left")
+        return texts.select("id", "text", "runs").mapInArrow(
+            run,
+            "id long, n_words long, n_removed long, kept string, body binary, settled array<int>, at array<int>, low array<long>, high array<int>",
         )
 
+    def _cut(self, body: bytes, n_words: int, starts: list[tuple[int, int]], digest_only: bool) -> tuple[int, str]:
+        """Number of words covered by windows that start in the given ranges, and the rest."""
+        change = np.zeros(n_words + 1, dtype=np.int64)
+        for begin, end in starts:
+            change[begin] += 1
+            change[end + self.window - 1] -= 1
+        keep = np.cumsum(change)[:-1] == 0
+        left = b" ".join([w for w, k in zip(body.split(), keep.tolist()) if k])
+        return int(n_words - keep.sum()), hashlib.sha256(left).hexdigest() if digest_only else left.decode()
+
     def remove(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest_only: bool = False) -> DataFrame:
         """(id, n_words, n_removed, kept): the words left, joined by single spaces.
 
         With ``digest_only`` the last column is the SHA-256 of those words.
         """
-        found = stored(self._candidates(docs, id_col, text_col), "passages")
-        windows = found.where("size(at) > 0").select("id", F.explode(F.arrays_zip("at", "low", "high")).alias("w")).select("id", "w.*")
+        ship_package(docs.sparkSession)
+        judged = self._judged(stored(self._runs(docs, id_col, text_col), "candidates"))
+        found = stored(self._looked_up(docs, judged, id_col, text_col, digest_only), "passages")
+        windows = found.where("size(at) > 0").select("id", F.col("body").isNotNull().alias("open"), F.explode(F.arrays_zip("at", "low", "high")).alias("w"))
+        windows = windows.select("id", "open", "w.*")
         repeated = windows.groupBy("low", "high").agg(F.count("*").alias("n")).where("n > 1").drop("n")
         covered = (
-            windows.join(repeated, ["low", "high"])
-            .groupBy("id", F.expr("at >> 6").alias("part")).agg(F.expr("bit_or(shiftleft(1L, at & 63))").alias("bits"))
-            .groupBy("id").agg(F.collect_list(F.struct("part", "bits")).alias("starts"))
+            windows.where("open").join(repeated, ["low", "high"]).groupBy("id").agg(F.collect_list("at").alias("starts"))
         )
-        window = self.window
 
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 out = []
-                for doc, n, body, starts in zip(*(batch.column(c) for c in ("id", "n_words", "body", "starts"))):
-                    words, change = body.as_py().split(), np.zeros(n.as_py() + 1, dtype=np.int32)
-                    for part in starts.as_py() or ():
-                        bits = np.array([part["bits"]], dtype=np.int64).view(np.uint8)
-                        at = part["part"] * 64 + np.flatnonzero(np.unpackbits(bits, bitorder="little"))
-                        change[at] += 1
-                        change[at + window] -= 1
-                    keep = np.cumsum(change)[:-1] == 0
-                    left = b" ".join([w for w, k in zip(words, keep) if k])
-                    out.append((doc.as_py(), n.as_py(), int(len(keep) - keep.sum()), hashlib.sha256(left).hexdigest() if digest_only else left.decode()))
+                for row in batch.to_pylist():
+                    settled = row["settled"]
+                    starts = [*zip(settled[::2], settled[1::2]), *((k, k + 1) for k in row["starts"] or ())]
+                    out.append((row["id"], row["n_words"], *self._cut(row["body"], row["n_words"], starts, digest_only)))
                 if out:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string()))],
                         names=["id", "n_words", "n_removed", "kept"],
                     )
 
-        opened = found.where("body IS NOT NULL").select("id", "n_words", "body").join(covered, "id", "left")
-        done = opened.mapInArrow(cut, "id long, n_words long, n_removed long, kept string")
-        if digest_only:
-            rest = found.where("body IS NULL").select("id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.col("digest").alias("kept"))
-            return done.unionAll(rest)
-        rest = found.where("body IS NULL").select("id", "n_words").join(docs.select(F.col(id_col).alias("id"), text_col), "id")
-        words = F.filter(F.split(F.coalesce(text_col, F.lit("")), "[ \\t-\\r]+"), lambda w: w != "")
-        return done.unionAll(rest.select("id", "n_words", F.lit(0).cast("long"), F.array_join(words, " ")))
+        opened = found.where("body IS NOT NULL").select("id", "n_words", "body", "settled").join(covered, "id", "left")
+        done = opened.mapInArrow(finish, "id long, n_words long, n_removed long, kept string")
+        return done.unionAll(found.where("body IS NULL").select("id", "n_words", "n_removed", "kept"))

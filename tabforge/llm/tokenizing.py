@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ from pyspark.sql import SparkSession
 
 _CACHED_WORDS = 1_000_000
 _TEXTS_AT_ONCE = 256
+_MARKS = frozenset((b",", b"."))
 
 
 @functools.cache
@@ -31,7 +33,7 @@ class WordEncoder:
     """Encodes texts with a tokenizer that splits at blanks and drops them.
 
     Blank-separated words are then independent of each other, so each worker
-    encodes a word once and remembers it, up to a million words. The file is
+    encodes a word once and remembers it; after a million words it starts anew. The file is
     read on the driver and sent along, so executors need no copy of it.
     """
 
@@ -46,18 +48,21 @@ class WordEncoder:
         """The ids of each text as little-endian 32-bit numbers; a null text has none."""
         tokenizer, known = _word_tokenizer(self.definition.value)
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            split = [(t or b"").split() for t in texts[at : at + _TEXTS_AT_ONCE].cast(pa.binary()).to_pylist()]
-            new = list(set().union(*split) - known.keys())
-            look = known
-            if new:
-                ids = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                fresh = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in zip(new, ids)}
-                if len(known) < _CACHED_WORDS:
-                    known.update(fresh)
-                else:
-                    look = {w: known[w] for words in split for w in words if w in known} | fresh
+            bodies = [t or b"" for t in texts[at : at + _TEXTS_AT_ONCE].cast(pa.binary()).to_pylist()]
+            # The tokenizer ignores case, except in the names of special tokens.
+            split = [(t if b"<|" in t else t.lower()).split() for t in bodies]
+            if len(known) > _CACHED_WORDS:
+                known.clear()
+            new = set().union(*split).difference(known)
+            # A comma or full stop after a letter is a token of its own.
+            marked = {w for w in new if w[-1:] in _MARKS and w[-2:-1].isalpha()}
+            plain = [*((new - marked) | {w[:-1] for w in marked if w[:-1] not in known} | _MARKS.difference(known))]
+            for word, found in zip(plain, tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)):
+                known[word] = array("I", found.ids).tobytes()
+            for word in marked:
+                known[word] = known[word[:-1]] + known[word[-1:]]
             for words in split:
-                yield b"".join([look[w] for w in words])
+                yield b"".join([known[w] for w in words])
 
 
 #: Splits a text before byte-pair encoding: contractions, words, numbers, signs, blanks.

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -63,7 +63,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
-    out[0] = 1
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
@@ -92,6 +92,15 @@ def sequence_hashes(words: np.ndarray, length: int, seed: int = 1) -> np.ndarray
     return mix((total[length:] - total[:n]) * _powers(pow(factor, -1, 1 << 64), n))
 
 
+def span_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+    """Hash of each span of words, whatever its length."""
+    factor = int(mix(np.array([seed], dtype=np.uint64))[0]) | 1
+    total = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _powers(factor, len(words)), out=total[1:])
+    down = _powers(pow(factor, -1, 1 << 64), len(words) + 1)
+    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+
 def runs_within(first: np.ndarray, length: int, total: int) -> np.ndarray:
     """For each run start, whether the run ends in the text it starts in."""
     n = max(0, total - length + 1)
