@@ -26,23 +26,24 @@ from tabforge.session import ship_package
 Pattern = tuple[tuple[int, ...], int]
 
 
-def _fillings(counts: np.ndarray, gap: int, most: int, nodes: int) -> list[tuple[int, ...]]:
+def _fillings(counts: np.ndarray, gap: int, most: int, steps: int) -> tuple[list[tuple[int, ...]], int]:
     """Undominated ways to fill ``gap`` from the lengths left, least waste first.
 
     A filling is dominated when one available piece, longer than one or two of
-    its pieces, could take their place. A piece as long as the gap dominates all.
+    its pieces, could take their place. A piece as long as the gap dominates all. The second
+    result is the number of steps that the search took, at most ``steps``.
     """
     if gap <= 0 or not counts[1 : gap + 1].any():
-        return [()]
+        return [()], 1
     if counts[gap]:
-        return [(gap,)]
+        return [(gap,)], 1
     found: list[tuple[int, tuple[int, ...]]] = []
     lengths = np.flatnonzero(counts[: gap + 1])[::-1].tolist()
-    left, budget = counts, nodes
+    left, budget = counts, steps
 
     def longer(size: int, waste: int, used: tuple[int, ...]) -> bool:
-        spare = [n for n in range(size + 1, size + waste + 1) if left[n] > used.count(n)]
-        return bool(spare)
+        spare = np.flatnonzero(left[size + 1 : size + waste + 1]) + size + 1
+        return any(left[n] > used.count(n) for n in spare.tolist())
 
     def extend(at: int, room: int, used: tuple[int, ...]) -> None:
         nonlocal budget
@@ -69,7 +70,7 @@ def _fillings(counts: np.ndarray, gap: int, most: int, nodes: int) -> list[tuple
 
     extend(0, gap, ())
     found.sort(key=lambda f: (f[0], len(f[1])))
-    return [f for _, f in found[:most]] or [_best_fit(counts, gap)]
+    return [f for _, f in found[:most]] or [_best_fit(counts, gap)], steps - budget + 1
 
 
 def _best_fit(counts: np.ndarray, gap: int) -> tuple[int, ...]:
@@ -114,7 +115,7 @@ def plan_sequences(counts: np.ndarray, capacity: int, width: int = 4, nodes: int
     ``counts[n]`` is the number of pieces of length n. Sequences are completed
     around the largest piece left. A branch ends when its waste shows that it
     can no longer beat the best plan so far, and the search ends when that plan
-    meets the lower bound or after ``nodes`` completions.
+    meets the lower bound or after about ``nodes`` steps.
     """
     total = int((counts * np.arange(len(counts))).sum())
     if not total:
@@ -132,8 +133,10 @@ def plan_sequences(counts: np.ndarray, capacity: int, width: int = 4, nodes: int
                 choices.append(iter(()))
             else:
                 counts[largest] -= 1
-                choices.append(iter([(largest, *f) for f in _fillings(counts, capacity - largest, width, 400)]))
+                fillings, steps = _fillings(counts, capacity - largest, width, 400)
+                choices.append(iter([(largest, *f) for f in fillings]))
                 counts[largest] += 1
+                nodes -= steps
         pattern = next(choices[-1], None)
         nodes -= 1
         if pattern is None:
