@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabforge.session import settled
+
 _LOCAL_MASK = (1 << 33) - 1
 
 
@@ -24,11 +26,11 @@ def number_rows(df: DataFrame, order_cols: list, group_cols: list[str] | None =
     groups = list(group_cols or [])
     sorted_df = df.orderBy(*[F.col(g) for g in groups], *order_cols)
     mid = F.monotonically_increasing_id()
-    numbered = sorted_df.withColumn("_mid", mid).select(
+    numbered = settled(sorted_df.withColumn("_mid", mid).select(
         "*",
         F.shiftright(F.col("_mid"), 33).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK)).alias("_local"),
-    ).drop("_mid").persist()
+    ).drop("_mid"), "ranks")
     per_part = numbered.groupBy(*groups, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
     )

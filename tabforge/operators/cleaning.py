@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabforge.functions.columns import as_double_or_null, is_numeric_type, is_string_type, missing, present, q
 from tabforge.functions.random import hash_order, uniform
+from tabforge.session import settled
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +93,7 @@ def deduplicate_with_count(df: DataFrame) -> tuple[DataFrame, int]:
     Copies are counted per distinct row with map-side combining, so a row
     repeated a billion times costs one row per map task in the shuffle.
     """
-    groups = df.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies")).persist()
+    groups = settled(df.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies")), "distinct-rows")
     removed = int(groups.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0))).collect()[0][0])
     log.info("deduplicate: removed %d repeated rows", removed)
     return groups.drop("_copies"), removed

@@ -35,6 +35,7 @@ from tabforge.functions.ranking import dense_codes
 from tabforge.operators.cleaning import missing_rates, sparse_columns
 from tabforge.operators.profile import long_values, most_frequent
 from tabforge.operators.quantiles import approx_quantiles, exact_quantiles
+from tabforge.session import settled
 
 log = logging.getLogger(__name__)
 
@@ -306,7 +307,7 @@ class Preprocessor:
             log.info("dropping sparse columns: %s", ", ".join(dropped))
 
         kept = df.drop(*dropped)
-        dedup = kept.dropDuplicates().persist()
+        dedup = settled(kept.dropDuplicates(), "distinct-rows")
         self.deduplicated = dedup
         num, cat = st.numeric, st.categorical
 

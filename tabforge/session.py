@@ -13,7 +13,7 @@ import tempfile
 import uuid
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -53,6 +53,17 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, *parts, uuid.uuid4().hex)
 
 
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder and read back, for steps that read it again.
+
+    Unlike a cached plan, the copy is never taken for a later read of a table
+    that has changed since, and it survives lost executors.
+    """
+    path = fresh_path(df.sparkSession, "settled", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def tune_for_tables(spark: SparkSession) -> None:
     """Settings every job here relies on: adaptive execution and skew joins."""
     spark.conf.set("spark.sql.adaptive.enabled", "true")

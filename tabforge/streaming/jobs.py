@@ -58,8 +58,12 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A Parquet table of ``tables_dir`` as a stream of arriving files."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
+    """A Parquet table of ``tables_dir``, one file or a folder of them, as a stream of arriving files."""
+    table = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(table).schema
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return spark.readStream.schema(schema).parquet(table)
     return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
