@@ -66,7 +66,7 @@ def csv_sink(spark: SparkSession, tables_dir: str, output_dir: str | None = None
             for f in df.schema.fields
         ]
     )
-    return read_csv(spark, path, written).drop("file_name", "line_no")
+    return read_csv(spark, path, written, multi_line=True).drop("file_name", "line_no")
 
 
 def _measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
