@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import as_double_or_null, is_numeric_type, is_string_type, missing, present, q
-from tabforge.functions.random import hash_order, uniform
+from tabforge.functions.random import hash_order, numbered_copies, uniform
 from tabforge.session import settled
 
 log = logging.getLogger(__name__)
@@ -102,11 +102,10 @@ def deduplicate_with_count(df: DataFrame) -> tuple[DataFrame, int]:
 def inject_nulls(df: DataFrame, cols: list[str], rate: float = 0.05, seed: int = 42) -> DataFrame:
     """Blank each chosen column independently with probability ``rate``.
 
-    The draw hashes the seed, the column name and the whole row, so it is
-    repeatable on any partitioning. Rows that are exact copies of each other
-    cannot be told apart and draw alike.
+    The draw hashes the seed, the column name, the whole row and the number of
+    its copy, so it is repeatable on any partitioning and copies draw apart.
     """
-    row_key = [q(c) for c in df.columns]
+    row_key = [*[q(c) for c in df.columns], F.col("_copy")]
     chosen = set(cols)
     out = []
     for f in df.schema.fields:
@@ -115,7 +114,7 @@ def inject_nulls(df: DataFrame, cols: list[str], rate: float = 0.05, seed: int =
             out.append(F.when(u >= F.lit(rate), q(f.name)).alias(f.name))
         else:
             out.append(q(f.name))
-    return df.select(*out)
+    return numbered_copies(df, "_copy").select(*out)
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
@@ -127,25 +126,12 @@ def sample_rows(df: DataFrame, n: int = 50, seed: int = 42) -> DataFrame:
     """Exactly ``n`` rows (or all), without replacement, by a seeded hash order.
 
     The plan is a distributed top-n: each task keeps its n smallest hash keys
-    and one task merges at most n per partition.
+    and one task merges at most n per partition. Copies of a row have keys of
+    their own, so every set of n rows is equally likely.
     """
-    key = hash_order(seed, [q(c) for c in df.columns])
-    return df.withColumn("_key", key).orderBy("_key", *[q(c) for c in df.columns]).limit(n).drop("_key")
-
-
-def target_conflicts(df: DataFrame, key_cols: list[str], target: str) -> DataFrame:
-    """Keys whose rows carry more than one distinct target value."""
-    return (
-        df.select(*key_cols, target)
-        .distinct()
-        .groupBy(*key_cols)
-        .agg(
-            F.count(F.lit(1)).alias("n_targets"),
-            F.min(target).alias("min_target"),
-            F.max(target).alias("max_target"),
-        )
-        .where(F.col("n_targets") > 1)
-    )
+    rows = [q(c) for c in df.columns]
+    keyed = numbered_copies(df, "_copy").withColumn("_key", hash_order(seed, [*rows, F.col("_copy")]))
+    return keyed.orderBy("_key", *rows).limit(n).select(*rows)
 
 
 def conflicting_targets(df: DataFrame, key: str, target: str, loaded_col: str) -> DataFrame:
@@ -173,18 +159,16 @@ def reattach_target(
     """Join the target back onto transformed rows by key.
 
     ``labels`` holds (key, target) pairs. Keys with two or more distinct
-    targets cannot be restored: their rows are left out and the keys are
-    returned as the second result, with their target count and range. If ``rows`` still has
-    the target column it is returned unchanged.
+    targets cannot be restored: their rows are left out and the second result
+    lists each such key with its distinct targets, one pair a row. If ``rows``
+    still has the target column it is returned unchanged.
     """
     pairs = labels.select(*key_cols, target).distinct()
-    conflicts = target_conflicts(pairs, key_cols, target)
+    per_key = pairs.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"), F.first(target).alias(target))
+    conflicts = pairs.join(per_key.where("_n > 1").select(*key_cols), key_cols, "left_semi")
     if target in rows.columns:
         return rows, conflicts
-    per_key = pairs.groupBy(*key_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.first(target).alias(target)
-    ).where(F.col("_n") == 1).drop("_n")
-    return rows.join(per_key, key_cols, "inner"), conflicts
+    return rows.join(per_key.where("_n = 1").drop("_n"), key_cols, "inner"), conflicts
 
 
 def split_features_target(

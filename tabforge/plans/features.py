@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.functions.columns import q
-from tabforge.functions.random import standard_normal
+from tabforge.functions.random import numbered_copies, standard_normal
 from tabforge.functions.rowstats import with_row_stats
 from tabforge.operators.features import (
     chunk_dedup_with_stats,
@@ -79,21 +79,22 @@ def add_linear_target(
 ) -> DataFrame:
     """Σ weight·value plus seeded Gaussian noise; null when a weighted value is missing.
 
-    The noise is a hash-seeded normal of the row's values, so it does not
-    depend on partitioning.
+    The noise is a hash-seeded normal of the row's values and the number of
+    its copy, so it does not depend on partitioning and copies draw apart.
     """
     total = None
     for c, w in weights.items():
         v = F.nanvl(q(c).cast("double"), F.lit(None).cast("double"))
         term = F.lit(float(w)) * v
         total = term if total is None else total + term
-    noise = F.lit(float(noise_std)) * standard_normal(seed, "noise", [q(c) for c in df.columns])
-    return df.withColumn(name, total + noise)
+    noise = F.lit(float(noise_std)) * standard_normal(seed, "noise", [*[q(c) for c in df.columns], F.col("_copy")])
+    return numbered_copies(df, "_copy").withColumn(name, total + noise).drop("_copy")
 
 
 def linear_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled rows with a seeded synthetic linear target."""
-    df = add_linear_target(observations(spark, tables_dir), TARGET_WEIGHTS, NOISE_STD, SEED)
+    rows = observations(spark, tables_dir).select("row_id", "loaded_at", *TARGET_WEIGHTS)
+    df = add_linear_target(rows, TARGET_WEIGHTS, NOISE_STD, SEED)
     return df.select("row_id", "loaded_at", "synthetic_target")
 
 

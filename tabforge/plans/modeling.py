@@ -29,7 +29,7 @@ from tabforge.operators.training import (
     random_forest as forest_spec,
 )
 from tabforge.plans.tables import ID_COLS, TARGET, new_observations, observations, predictions
-from tabforge.session import output_path
+from tabforge.session import output_path, settled, written_table
 
 log = logging.getLogger(__name__)
 
@@ -113,11 +113,9 @@ def fold_predictions(spark: SparkSession, tables_dir: str, output_dir: str | Non
     _, _, result = train_observations(spark, tables_dir)
     rows = result.fold_predictions.select("model_name", "fold", "row_id", "loaded_at", "actual", "predicted")
     path = output_dir or output_path(spark, "fold_predictions")
-    try:
-        last = spark.read.parquet(path).agg(F.max("run_id")).collect()[0][0] or 0
-    except Exception:
-        last = 0
-    rows.withColumn("run_id", F.lit(int(last) + 1).cast("bigint")).write.mode("append").parquet(path)
+    earlier = written_table(spark, path)
+    last = earlier.agg(F.max("run_id")).first()[0] if earlier is not None else None
+    rows.withColumn("run_id", F.lit((last or 0) + 1).cast("bigint")).write.mode("append").parquet(path)
     return rows
 
 
@@ -209,7 +207,7 @@ def actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def results_json_sink(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per evaluation run, the results document; written as one JSON document per run."""
-    docs = metrics.results_documents(metrics.evaluation_summary(_predictions(spark, tables_dir))).persist()
+    docs = settled(metrics.results_documents(metrics.evaluation_summary(_predictions(spark, tables_dir))), "results")
     path = output_dir or output_path(spark, "results_json")
-    docs.write.mode("overwrite").partitionBy("run_id").json(path)
+    docs.write.mode("overwrite").partitionBy("run_id").option("ignoreNullFields", "false").json(path)
     return docs

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -64,16 +65,14 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def tune_for_tables(spark: SparkSession) -> None:
-    """Settings every job here relies on: adaptive execution and skew joins."""
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-
-
-def table(spark: SparkSession, tables_dir: str, name: str):
-    """Read one table of a folder of Parquet tables."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def written_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written; other faults are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 _SHIPPED: set[int] = set()

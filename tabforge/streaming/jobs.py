@@ -23,8 +23,9 @@ from tabforge.operators import metrics
 from tabforge.operators.features import engineer_features
 from tabforge.operators.preprocess import PreprocessModel
 from tabforge.operators.training import FittedModel
+from tabforge.plans.modeling import train_observations
 from tabforge.plans.tables import ID_COLS
-from tabforge.session import output_path
+from tabforge.session import output_path, written_table
 from tabforge.sources.csv import scan_lines
 
 log = logging.getLogger(__name__)
@@ -193,27 +194,27 @@ def stream_evaluation_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{root}/table")
 
 
-def stored_scoring(spark: SparkSession, tables_dir: str) -> tuple[PreprocessModel, FittedModel]:
-    """The stored cleaning state and best model; trained and stored once if absent."""
-    root = job_root(spark, "scoring_model", tables_dir)
-    try:
-        state = spark.read.parquet(f"{root}/state")
-        model = FittedModel.load(f"{root}/model")
-        return PreprocessModel.from_table(state), model
-    except Exception:
-        log.info("no stored model below %s; training one", root)
-    from tabforge.plans.modeling import train_observations
-
+def store_scoring_model(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Train on the labelled table and store the best model and its cleaning state below ``root``."""
     pre, _, result = train_observations(spark, tables_dir)
-    pre.state.to_table(spark).write.mode("overwrite").parquet(f"{root}/state")
     result.best.save(f"{root}/model")
-    return PreprocessModel.from_table(spark.read.parquet(f"{root}/state")), FittedModel.load(f"{root}/model")
+    pre.state.to_table(spark).write.mode("overwrite").parquet(f"{root}/state")
 
 
 def stream_score_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """New rows cleaned and scored by the stored model as they arrive."""
+    """New rows cleaned and scored by the stored model as they arrive.
+
+    The model is trained before the first run only. Later runs load it, and
+    fail when it cannot be read.
+    """
     root = job_root(spark, "stream_score_rows", tables_dir)
-    state, model = stored_scoring(spark, tables_dir)
+    stored = job_root(spark, "scoring_model", tables_dir)
+    if written_table(spark, f"{stored}/state") is None:
+        if written_table(spark, f"{root}/table") is not None:
+            raise FileNotFoundError(f"rows were scored before, but their model is gone from {stored}")
+        store_scoring_model(spark, tables_dir, stored)
+    state = PreprocessModel.from_table(spark.read.parquet(f"{stored}/state"))
+    model = FittedModel.load(f"{stored}/model")
     cleaned = state.transform(stream_table(spark, tables_dir, "new_observations"))
     scored = model.predict(cleaned).select(
         "row_id", F.lit(model.name).alias("model_name"), F.col("prediction").cast("double")

@@ -16,6 +16,7 @@ from tabforge.operators.imputation import impute_median, impute_mode, label_enco
 from tabforge.operators.metrics import choose_best, prediction_metrics
 from tabforge.operators.preprocess import PreprocessModel, Preprocessor
 from tabforge.operators.quantiles import exact_quantiles, kth_values
+from tabforge.plans.features import add_linear_target
 
 
 def close(a, b, tol=1e-6):
@@ -229,11 +230,25 @@ def test_distributed_codes_match_sorted_order(spark):
 
 
 def test_conflicting_targets_and_reattach(spark):
-    df = spark.createDataFrame([(1, 1.0), (1, 1.0), (2, 2.0), (2, 3.0)], "row_id bigint, target double")
+    df = spark.createDataFrame([(1, 1.0), (1, 1.0), (2, 2.0), (2, 3.0), (2, 5.0)], "row_id bigint, target double")
     rows = df.drop("target")
     restored, conflicts = cleaning.reattach_target(rows, df, ["row_id"], "target")
     assert sorted(restored.collect()) == [(1, 1.0), (1, 1.0)]
-    assert [r.row_id for r in conflicts.collect()] == [2]
+    assert sorted(conflicts.collect()) == [(2, 2.0), (2, 3.0), (2, 5.0)]
+
+
+def test_copies_draw_apart_on_any_partitioning(spark):
+    # Made-up rows: 100 pairs of copies, and one row with very many copies.
+    pairs = spark.range(200).select((F.col("id") % 100).alias("k"), F.lit(1.0).alias("x"))
+    drawn = cleaning.sample_rows(pairs, 50, 1)
+    assert drawn.count() == 50 and drawn.distinct().count() < 50 and drawn.groupBy("k").count().where("count = 1").count() > 0
+    assert sorted(drawn.collect()) == sorted(cleaning.sample_rows(pairs.repartition(7), 50, 1).collect())
+    same = spark.range(250_001).select(F.lit(7).alias("k"), F.lit(1.0).alias("x"))
+    blanked = cleaning.inject_nulls(same, ["x"], 0.05, 3).agg(F.count("*"), F.count("x")).first()
+    assert blanked[0] == 250_001 and abs(blanked[1] / blanked[0] - 0.95) < 0.002
+    noisy = add_linear_target(same, {"x": 2.0}, 10.0, 3).agg(F.count("*"), F.avg("synthetic_target"), F.std("synthetic_target")).first()
+    assert noisy[0] == 250_001 and abs(noisy[1] - 2.0) < 0.1 and abs(noisy[2] - 10.0) < 0.1
+    assert cleaning.sample_rows(pairs.limit(0), 5).count() == 0
 
 
 def test_drift_report_counts_against_fitted_state(spark):

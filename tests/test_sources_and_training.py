@@ -74,11 +74,6 @@ def test_batch_function_equals_native_features(spark, sf001):
     ids = ["row_id", "observed_at", "loaded_at"]
     native = engineer_features(df, ids)
     batched = map_batches(df, partial(engineer_features_batch, id_cols=ids), engineered_schema(df.schema), n_chunks=3)
-    # Arrow hands pandas NaN and null alike, so compare with NaN read as null.
-    native = native.select(
-        *[F.nanvl(F.col(f.name), F.lit(None)).alias(f.name) if f.dataType.simpleString() == "double" else F.col(f.name)
-          for f in native.schema.fields]
-    )
     assert rows_of(batched.collect(), 12) == rows_of(native.collect(), 12)
 
 
