@@ -110,7 +110,7 @@ def numeric_stats(df: DataFrame, cols: list[str], approximate: bool = False) ->
     """Moments and quartiles of numeric columns, exact or with approximate quartiles."""
     moments = _moment_aggs(df, cols)
     if approximate:
-        quart = approx_quantiles(df, [c for c in cols if moments[c]["n"] > 0], [0.25, 0.5, 0.75])
+        quart = approx_quantiles(df, cols, [0.25, 0.5, 0.75], {c: moments[c]["n"] for c in cols})
     else:
         quart = exact_quantiles(df, cols, [0.25, 0.5, 0.75], counts={c: moments[c]["n"] for c in cols})
     for c in cols:

@@ -1,26 +1,25 @@
 """Exact and approximate quantiles of numeric columns.
 
-Exact quantiles use linear interpolation at the 0-based rank p·(n − 1) of the
-sorted values. Spark's ``percentile`` aggregate is exact but merges every
-distinct value of a column into one buffer, so it is used only while a
-column's value count is below ``EXACT_BUFFER_LIMIT``. Above it each needed
-rank is found by bracketing: ``percentile_approx`` narrows a value interval
-that must contain the rank, a count of the values below the interval fixes
-the rank inside it, and the interval is narrowed again until it holds at most
-``BRACKET_LIMIT`` values, which are then read in order. Every pass is a
-plain aggregate with partial aggregation, so no task ever holds a column.
+Quantiles use linear interpolation at the 0-based rank p·(n − 1) of the sorted
+values. Each exact rank is found by bracketing: ``percentile_approx`` narrows
+a value interval that must contain the rank, a count of the values below the
+interval fixes the rank inside it, and the interval is narrowed again until it
+holds at most ``BRACKET_LIMIT`` values, which one aggregate sorts. All ranks of
+all columns share every pass over the table, each a plain aggregate with
+partial aggregation, so no task ever holds a column and no values but the
+wanted ones reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import as_double_or_null
 
-EXACT_BUFFER_LIMIT = 2_000_000
 BRACKET_LIMIT = 100_000
 APPROX_ACCURACY = 10_000
 # Largest accuracy handed to percentile_approx (an int argument).
@@ -41,12 +40,14 @@ def value_counts(df: DataFrame, cols: list[str]) -> dict[str, int]:
     return {c: int(row[f"n{i}"]) for i, c in enumerate(cols)}
 
 
-def _interpolate(lower: float, higher: float, position: float) -> float:
-    lo_rank = math.floor(position)
-    hi_rank = math.ceil(position)
-    if lo_rank == hi_rank:
-        return lower
-    return (hi_rank - position) * lower + (position - lo_rank) * higher
+def _around(prob: float, n: int) -> tuple[int, int, float]:
+    """The ranks below and above a quantile's position among n values, and how far it is between them."""
+    position = prob * (n - 1)
+    return math.floor(position), math.ceil(position), position - math.floor(position)
+
+
+def _interpolate(lower: float, higher: float, part: float) -> float:
+    return lower if part == 0 else (1 - part) * lower + part * higher
 
 
 def exact_quantiles(
@@ -54,42 +55,25 @@ def exact_quantiles(
     cols: list[str],
     probs: list[float],
     counts: dict[str, int] | None = None,
-    buffer_limit: int = EXACT_BUFFER_LIMIT,
+    bracket_limit: int = BRACKET_LIMIT,
 ) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles per column; None for a column with no value."""
-    if not cols:
-        return {}
     if counts is None:
         counts = value_counts(df, cols)
+    filled = [c for c in cols if counts[c]]
+    ranks = {(c, k) for c in filled for p in probs for k in _around(p, counts[c])[:2]}
+    kth = kth_values(df, filled, counts, sorted(ranks), bracket_limit=bracket_limit)
     out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
-    small = [c for c in cols if 0 < counts[c] <= buffer_limit]
-    large = [c for c in cols if counts[c] > buffer_limit]
-    if small:
-        vals = _values(df, small)
-        row = vals.agg(
-            *[F.percentile(f"v{i}", F.lit(list(probs))).alias(f"p{i}") for i in range(len(small))]
-        ).collect()[0]
-        for i, c in enumerate(small):
-            out[c] = [None if v is None else float(v) for v in row[f"p{i}"]]
-    if large:
-        targets = {}
-        for c in large:
-            n = counts[c]
-            for p in probs:
-                pos = p * (n - 1)
-                targets[(c, math.floor(pos))] = None
-                targets[(c, math.ceil(pos))] = None
-        kth = kth_values(df, large, counts, sorted(targets))
-        for c in large:
-            n = counts[c]
-            res = []
-            for p in probs:
-                pos = p * (n - 1)
-                res.append(_interpolate(kth[(c, math.floor(pos))], kth[(c, math.ceil(pos))], pos))
-            out[c] = res
+    for c in filled:
+        places = [_around(p, counts[c]) for p in probs]
+        out[c] = [_interpolate(kth[(c, lo)], kth[(c, hi)], part) for lo, hi, part in places]
     return out
 
 
+def _picked(places: list[int], values: Column) -> Column:
+    return F.array(*[F.get(values, at) for at in places])
+
+
 def kth_values(
     df: DataFrame,
     cols: list[str],
@@ -121,12 +105,20 @@ def kth_values(
 
     pending = list(targets)
     while pending:
-        narrow = [t for t in pending if state[t]["within"] <= bracket_limit]
-        for t in narrow:
-            c, k = t
-            v = F.col(f"v{index[c]}")
-            rows = vals.where(in_bracket(t)).select(v.alias("v")).orderBy("v").collect()
-            result[t] = float(rows[k - state[t]["below"]]["v"])
+        # Ranks in the same short bracket are read from one sorted list.
+        short: dict[tuple, list] = {}
+        for t in pending:
+            if state[t]["within"] <= bracket_limit:
+                short.setdefault((t[0], *state[t].values()), []).append(t)
+        if short:
+            picks = []
+            for ts in short.values():
+                values = F.array_sort(F.collect_list(F.when(in_bracket(ts[0]), F.col(f"v{index[ts[0][0]]}"))))
+                places = [k - state[(c, k)]["below"] for c, k in ts]
+                picks.append(F.transform(F.array(values), partial(_picked, places)))
+            found = vals.agg(*[pick.alias(f"p{j}") for j, pick in enumerate(picks)]).first()
+            for ts, values in zip(short.values(), found):
+                result.update(zip(ts, values[0]))
         pending = [t for t in pending if t not in result]
         if not pending:
             break
@@ -178,17 +170,28 @@ def kth_values(
 
 
 def approx_quantiles(
-    df: DataFrame, cols: list[str], probs: list[float], accuracy: int = APPROX_ACCURACY
+    df: DataFrame,
+    cols: list[str],
+    probs: list[float],
+    counts: dict[str, int] | None = None,
+    accuracy: int = APPROX_ACCURACY,
 ) -> dict[str, list[float | None]]:
-    """Quantiles whose rank lies within n/accuracy of the exact rank, in one pass."""
-    if not cols:
-        return {}
-    vals = _values(df, cols)
-    row = vals.agg(
-        *[F.percentile_approx(f"v{i}", F.lit(list(probs)), accuracy).alias(f"p{i}") for i in range(len(cols))]
-    ).collect()[0]
-    out = {}
-    for i, c in enumerate(cols):
-        r = row[f"p{i}"]
-        out[c] = [None] * len(probs) if r is None else [float(x) for x in r]
+    """Quantiles whose rank lies within n/accuracy of the exact rank, in one pass after the counts.
+
+    Both ranks around each position are read, so that short columns, whose
+    ranks the sketch knows exactly, get the exact quantile.
+    """
+    if counts is None:
+        counts = value_counts(df, cols)
+    filled = [c for c in cols if counts[c]]
+    out: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
+    if not filled:
+        return out
+    aggs = []
+    for i, c in enumerate(filled):
+        shares = [(k + 0.5) / counts[c] for p in probs for k in _around(p, counts[c])[:2]]
+        aggs.append(F.percentile_approx(f"v{i}", F.lit(shares), accuracy).alias(f"p{i}"))
+    row = _values(df, filled).agg(*aggs).first()
+    for c, found in zip(filled, row):
+        out[c] = [_interpolate(found[2 * j], found[2 * j + 1], _around(p, counts[c])[2]) for j, p in enumerate(probs)]
     return out

@@ -15,7 +15,7 @@ from tabforge.operators.histograms import histograms
 from tabforge.operators.imputation import impute_median, impute_mode, label_encode_fit_apply, winsorize_iqr
 from tabforge.operators.metrics import choose_best, prediction_metrics
 from tabforge.operators.preprocess import PreprocessModel, Preprocessor
-from tabforge.operators.quantiles import exact_quantiles, kth_values
+from tabforge.operators.quantiles import approx_quantiles, exact_quantiles, kth_values
 from tabforge.plans.features import add_linear_target
 
 
@@ -196,13 +196,22 @@ def test_bracketed_quantiles_equal_exact(spark):
     vals = [float(v) for v in np.round(rng.normal(size=5000), 2)] + [None, float("nan")]
     df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(5)
     exact = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])["x"]
-    forced = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], buffer_limit=10)["x"]
+    forced = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], bracket_limit=10)["x"]
     clean = np.array([v for v in vals if v is not None and not math.isnan(v)])
     assert forced == pytest.approx(exact) and exact == pytest.approx(list(np.quantile(clean, [0.25, 0.5, 0.75])))
     kth = kth_values(df, ["x"], {"x": len(clean)}, [("x", 0), ("x", 4999)], bracket_limit=50)
     assert kth[("x", 0)] == clean.min() and kth[("x", 4999)] == clean.max()
 
 
+def test_approximate_quantiles_of_short_columns_are_exact(spark):
+    vals = [3.0, 1.0, 10.0, 7.0, None, float("nan"), 8.5]
+    df = spark.createDataFrame([(v, None) for v in vals], "x double, empty double")
+    want = list(np.quantile([v for v in vals if v is not None and v == v], [0.25, 0.5, 0.9]))
+    got = approx_quantiles(df, ["x", "empty"], [0.25, 0.5, 0.9])
+    assert got["x"] == pytest.approx(want) and got["empty"] == [None] * 3
+    assert exact_quantiles(df, ["x", "empty"], [0.25, 0.5, 0.9])["x"] == pytest.approx(want)
+
+
 def test_bracketed_ranks_across_a_hot_value(spark):
     # One value holds a third of the rows; ranks at both edges of its run and
     # next to it must still come out exactly.
@@ -215,7 +224,7 @@ def test_bracketed_ranks_across_a_hot_value(spark):
     ranks = sorted({0, first - 1, first, first + 1, last - 1, last, last + 1, len(vals) - 1})
     got = kth_values(df, ["x"], {"x": len(vals)}, [("x", k) for k in ranks], bracket_limit=20)
     assert {k: got[("x", k)] for k in ranks} == {k: float(ordered[k]) for k in ranks}
-    forced = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], buffer_limit=10)["x"]
+    forced = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], bracket_limit=10)["x"]
     assert forced == pytest.approx(list(np.quantile(vals, [0.25, 0.5, 0.75])))
 
 
