@@ -17,8 +17,8 @@ The fit makes a fixed number of passes whatever the width: missing rates;
 deduplication (persisted); medians and value counts; quartiles of the filled
 values; moments of the capped values. Statistics reach the driver as
 scalars. Vocabularies stay a distributed (column, value, code) table; only
-small ones are inlined as literal maps, and the others are joined, broadcast
-when their counted size is under ``BROADCAST_VOCAB_LIMIT``.
+small ones are inlined as literal maps, and the others are joined in the way
+that Spark chooses by their size in bytes.
 """
 
 from __future__ import annotations
@@ -40,7 +40,6 @@ from tabforge.session import settled
 log = logging.getLogger(__name__)
 
 INLINE_VOCAB_LIMIT = 256
-BROADCAST_VOCAB_LIMIT = 1_000_000
 
 STATE_SCHEMA = T.StructType(
     [
@@ -218,8 +217,6 @@ def _encode(df: DataFrame, st: PreprocessState, unseen: int | None) -> DataFrame
             table = st.vocabulary.where(F.col("column_name") == c).select(
                 F.col("value").alias(f"_v_{tmp}"), F.col("code").alias(tmp)
             )
-            if st.vocab_sizes.get(c, 0) <= BROADCAST_VOCAB_LIMIT:
-                table = F.broadcast(table)
             out = out.join(table, q(c) == F.col(f"_v_{tmp}"), "left").drop(f"_v_{tmp}")
             if unseen is not None:
                 out = out.withColumn(tmp, F.when(q(c).isNotNull(), F.coalesce(F.col(tmp), F.lit(unseen).cast("bigint"))))
@@ -251,7 +248,7 @@ class PreprocessModel:
     def transform(self, df: DataFrame) -> DataFrame:
         """Drop, fill, encode (unseen values −1) and scale; no dedup, no capping.
 
-        One projection plus, for large vocabularies only, a broadcast join.
+        One projection plus, for large vocabularies only, a join.
         """
         st = self.state
         missing_feats = [c for c in st.numeric + st.categorical if c not in df.columns]

@@ -48,7 +48,6 @@ log = logging.getLogger(__name__)
 # partition, so fewer, fuller partitions train faster; the count follows the
 # data size (not the input layout), which keeps training deterministic.
 ROWS_PER_TRAINING_PARTITION = 500_000
-MAX_TRAINING_PARTITIONS = 4000
 # Per-task memory for split statistics; every concurrent task holds one buffer.
 STATS_MEMORY_MB = 128
 # Tree levels between checkpoints of MLlib's per-row node assignments; each
@@ -291,7 +290,7 @@ class Trainer:
         if self.partitions:
             return self.partitions
         n = df.count()
-        return max(2, min(MAX_TRAINING_PARTITIONS, -(-n // ROWS_PER_TRAINING_PARTITION)))
+        return max(2, -(-n // ROWS_PER_TRAINING_PARTITION))
 
     def prepare(self, cleaned: DataFrame) -> tuple[DataFrame, list[str]]:
         if self.target not in cleaned.columns:
