@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,27 +16,74 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 _CACHED_WORDS = 1_000_000
+_LONG_WORD = 500
 _TEXTS_AT_ONCE = 256
-_MARKS = frozenset((b",", b"."))
 
 
-@functools.cache
-def _word_tokenizer(definition: str) -> tuple[object, dict[bytes, bytes]]:
-    import os
+def _bytes_by_letter() -> dict[str, int]:
+    """The letter for each byte in byte-level vocabularies: itself if it prints, else one from 256 on."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted({*range(256)}.difference(prints))
+    return {chr(b): b for b in prints} | {chr(256 + n): b for n, b in enumerate(others)}
+
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
-    from tokenizers import Tokenizer
+class _WordIds:
+    """Token ids of the words met so far, as little-endian 32-bit numbers.
+
+    The vocabulary is also loaded as byte ranks, with a blank for the mark that
+    ends a word, since ranks encode many short words about eight times faster.
+    Names of special tokens, very long words and characters that Python does
+    not know go to the tokenizer itself.
+    """
 
-    return Tokenizer.from_str(definition), {}
+    def __init__(self, definition: str) -> None:
+        import os
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
+        import regex
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        parts = json.loads(definition)
+        mark, letters = parts["model"]["end_of_word_suffix"], _bytes_by_letter()
+        ranks = {}
+        for token, rank in parts["model"]["vocab"].items():
+            if all(token != special["content"] for special in parts["added_tokens"]):
+                body = token.removesuffix(mark)
+                ranks[bytes(letters[c] for c in body) + b" " * (body != token)] = rank
+        self.known: dict[bytes, bytes] = {}
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._ranks = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self._split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + r"|\n")
+        self._line_end = ranks[b"\n "]
+
+    def learn(self, words: set[bytes]) -> None:
+        # Libraries disagree about characters that only the newest Unicode versions know.
+        new = {c for c in set(b"".join(words).decode()) if unicodedata.category(c) == "Cn"}
+        rare = [w for w in words if len(w) > _LONG_WORD or b"<|" in w or (new and not new.isdisjoint(w.decode()))]
+        for word, found in zip(rare, self._tokenizer.encode_batch_fast([w.decode() for w in rare], add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+        plain = [*words.difference(rare)]
+        # The tokenizer lowers letter by letter, so a sigma that ends a word is no exception.
+        text = unicodedata.normalize("NFC", b"\n".join([*plain, b""]).decode()).replace("\u03a3", "\u03c3").lower()
+        ids = self._ranks.encode_to_numpy(" ".join([*self._split.findall(text), ""]), disallowed_special=())
+        ends = np.flatnonzero(ids == self._line_end)
+        data = ids.astype("<u4").tobytes()
+        for word, start, end in zip(plain, [0, *(4 * ends + 4).tolist()], (4 * ends).tolist()):
+            self.known[word] = data[start:end]
+
+
+_word_ids = functools.cache(_WordIds)
 
 
 @dataclass(frozen=True)
 class WordEncoder:
-    """Encodes texts with a tokenizer that splits at blanks and drops them.
+    """Encodes texts with a lower-casing byte-pair tokenizer that marks word ends.
 
-    Blank-separated words are then independent of each other, so each worker
-    encodes a word once and remembers it; after a million words it starts anew. The file is
-    read on the driver and sent along, so executors need no copy of it.
+    Such a tokenizer drops blanks, so blank-separated words are independent of
+    each other: each worker encodes a word once and remembers it, and starts
+    anew after a million words. The file is read on the driver and sent along,
+    so executors need no copy of it.
     """
 
     definition: Broadcast
@@ -46,21 +95,15 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers; a null text has none."""
-        tokenizer, known = _word_tokenizer(self.definition.value)
+        ids = _word_ids(self.definition.value)
+        known = ids.known
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
             bodies = [t or b"" for t in texts[at : at + _TEXTS_AT_ONCE].cast(pa.binary()).to_pylist()]
             # The tokenizer ignores case, except in the names of special tokens.
             split = [(t if b"<|" in t else t.lower()).split() for t in bodies]
             if len(known) > _CACHED_WORDS:
                 known.clear()
-            new = set().union(*split).difference(known)
-            # A comma or full stop after a letter is a token of its own.
-            marked = {w for w in new if w[-1:] in _MARKS and w[-2:-1].isalpha()}
-            plain = [*((new - marked) | {w[:-1] for w in marked if w[:-1] not in known} | _MARKS.difference(known))]
-            for word, found in zip(plain, tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
-            for word in marked:
-                known[word] = known[word[:-1]] + known[word[-1:]]
+            ids.learn(set().union(*split).difference(known))
             for words in split:
                 yield b"".join([known[w] for w in words])
 
