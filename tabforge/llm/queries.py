@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.llm import quality_rules
+from tabforge.llm.byte_pairs import BytePairCodec
 from tabforge.llm.line_dedup import drop_repeated_lines
 from tabforge.llm.minhash import NearDuplicates
 from tabforge.llm.mixing import Mixture
@@ -93,3 +94,15 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels.where(~held_out)), score_col="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's byte-pair token ids, and the text that they decode to, as digests."""
+    codec = BytePairCodec.load(spark, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    found = codec.decode(codec.encode(read(spark, tables_dir, "documents")))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.expr("cast(octet_length(ids) div 4 AS long)").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
