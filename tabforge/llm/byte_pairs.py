@@ -231,7 +231,10 @@ class _Pieces:
         return b"".join(b"".join(map(self.tokens.__getitem__, strip)) for strip in strips)
 
 
-_pieces = functools.cache(_Pieces)
+@functools.cache
+def _pieces(rank_file: bytes) -> _Pieces:
+    """One for each worker."""
+    return _Pieces(rank_file)
 
 
 @dataclass(frozen=True)
