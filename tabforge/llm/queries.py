@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabforge.llm import quality_rules
 from tabforge.llm.byte_pairs import BytePairCodec
 from tabforge.llm.line_dedup import drop_repeated_lines
+from tabforge.llm.merkle import Manifest, leaves
 from tabforge.llm.minhash import NearDuplicates
 from tabforge.llm.mixing import Mixture
 from tabforge.llm.packing import Packer
@@ -106,3 +107,17 @@ def byte_pair_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof against the manifest, after a fifth of the texts lost their capitals."""
+    docs = read(spark, tables_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tampered = docs.withColumn("text", F.when(changed, lowered).otherwise(F.col("text")))
+    found = Manifest.build(leaves(docs, columns)).verify(leaves(tampered, columns))
+    return found.select(
+        F.col("id").alias("doc_id"), F.col("listed_leaf").alias("leaf"), "subroot", "root",
+        F.sha2(F.array_join("proof", "").cast("binary"), 256).alias("proof_sha256"), "folded_root", "verified",
+    )
