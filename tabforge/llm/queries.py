@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabforge.llm import quality_rules
 from tabforge.llm.byte_pairs import BytePairCodec
+from tabforge.llm.collocations import Collocations
 from tabforge.llm.line_dedup import drop_repeated_lines
 from tabforge.llm.merkle import Manifest, leaves
 from tabforge.llm.minhash import NearDuplicates
@@ -121,3 +122,8 @@ def manifest_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), F.col("listed_leaf").alias("leaf"), "subroot", "root",
         F.sha2(F.array_join("proof", "").cast("binary"), 256).alias("proof_sha256"), "folded_root", "verified",
     )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words of each language."""
+    return Collocations().find(read(spark, tables_dir, "documents"))
