@@ -22,6 +22,8 @@ from tabforge.llm.totals import running_totals
 from tabforge.llm.words import mix, split_words, text_blocks
 from tabforge.session import ship_package
 
+_SLOTS_AT_ONCE = 1 << 14
+
 
 def source_targets(sizes: list[int], weights: list[float], total: float, most: float = 2.0) -> list[float]:
     """Share ``total`` by weight; what a source cannot give is shared among the rest.
@@ -138,8 +140,13 @@ class Mixture:
 
         if rows.empty:
             return spark.createDataFrame([], "shard long, code long, block long")
-        wide = spark.createDataFrame(rows.astype("int64")).repartition("shard", "code")
-        slots = wide.select("shard", "code", F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("slot"), "blocks")
+        wide = spark.createDataFrame(rows.astype("int64")).withColumn("end", F.col("first") + F.col("n"))
+        step = F.lit(_SLOTS_AT_ONCE)
+        ranges = wide.withColumn("first", F.explode(F.sequence("first", F.col("end") - 1, step.cast("long"))))
+        # A given number of partitions keeps Spark from joining rows that are small until they are unfolded.
+        ranges = ranges.repartition(8 + int(rows.n.sum()) // (16 * _SLOTS_AT_ONCE), "shard", "code", "first")
+        last = F.least("end", F.col("first") + step) - 1
+        slots = ranges.select("shard", "code", F.explode(F.sequence("first", last)).alias("slot"), "blocks")
         return slots.mapInArrow(run, "shard long, code long, block long")
 
     def mix(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
@@ -172,7 +179,8 @@ def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture(), id_col: str =
     """The mix as rows of ``docs``: each time a text is used, the words used that time.
 
     A text whose blocks are all drawn comes back whole. Where some blocks are
-    not drawn, the text has a gap there. Texts without words stay as they are.
+    not drawn, the runs of words around the gap are rows of their own, so no row
+    joins words that were apart. Texts without words stay as they are.
     ``length_col``, if the table has it, is set to the new length.
     """
     _, used = mixture.mix(docs, id_col, text_col, source_col)
@@ -194,9 +202,11 @@ def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture(), id_col: str =
                     edges = np.append(starts[first[i] : first[i + 1]], bounds[i + 1])
                     edges[0] = bounds[i]
                     for turn in range(1, max((r["times"] for r in found or ()), default=0) + 1):
-                        own = sorted((r["begin"], r["words"]) for r in found if r["times"] >= turn)
-                        take.append(i)
-                        texts.append(b"".join(data[edges[b] : edges[b + n]].tobytes() for b, n in own).decode())
+                        own = sorted((r["begin"], r["begin"] + r["words"]) for r in found if r["times"] >= turn)
+                        opens = [b for k, (b, _) in enumerate(own) if not k or own[k - 1][1] != b]
+                        ends = [e for k, (_, e) in enumerate(own) if k + 1 == len(own) or own[k + 1][0] != e]
+                        take += [i] * len(opens)
+                        texts += [data[edges[b] : edges[e]].tobytes().decode() for b, e in zip(opens, ends)]
                 chosen = rows.column("row").take(pa.array(take, pa.int64()))
                 yield pa.RecordBatch.from_arrays([chosen, pa.array(texts, pa.string())], names=["row", "text"])
 

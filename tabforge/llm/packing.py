@@ -171,29 +171,32 @@ class Packer:
     end_id: int = 1
 
     def pieces(self, docs: DataFrame, id_col: str, text_col: str, keep_ids: bool = False) -> DataFrame:
-        """(id, piece, start, length, ids_crc32[, ids]) of every piece of every text."""
+        """(text_no, id, piece, start, length, ids_crc32[, ids]) of every piece of every text.
+
+        ``text_no`` tells texts apart that share an id.
+        """
         encoder = WordEncoder.load(docs.sparkSession, self.tokenizer)
         size, end = 4 * self.capacity, np.uint32(self.end_id).astype("<u4").tobytes()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = []
-                for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                for no, doc, ids in zip(*[c.to_pylist() for c in batch.columns[:2]], encoder.encode(batch.column(2))):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), size)):
                         part = ids[at : at + size]
-                        rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
+                        rows.append((no, doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part))
                 if rows:
                     columns = list(zip(*rows))
-                    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, k) for c, k in zip(columns[: 5 + keep_ids], kinds)],
-                        names=["id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids],
+                        [pa.array(c, k) for c, k in zip(columns[: 6 + keep_ids], kinds)],
+                        names=["text_no", "id", "piece", "start", "length", "ids_crc32", "ids"][: 6 + keep_ids],
                     )
 
         ship_package(docs.sparkSession)
-        schema = "id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
-        return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, schema)
+        schema = "text_no long, id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
+        return docs.select(F.monotonically_increasing_id(), F.col(id_col).cast("long"), text_col).mapInArrow(run, schema)
 
     def pack(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_ids: bool = False) -> DataFrame:
         """The pieces with their ``sequence_id`` and their ``offset`` in it.
@@ -225,6 +228,8 @@ class Packer:
                     names=[*[n for n, _ in rest], "sequence_id", "offset"],
                 )
 
-        ranked = running_totals(pieces.withColumn("one", F.lit(1)), "length", ["id", "piece", "ids_crc32"], "one", "rank").drop("one")
+        narrow = pieces.drop("ids")
+        ranked = running_totals(narrow.withColumn("one", F.lit(1)), "length", ["text_no", "piece"], "one", "rank").drop("one")
         added = [T.StructField(name, T.LongType()) for name in ("sequence_id", "offset")]
-        return ranked.mapInArrow(place, T.StructType([*pieces.schema, *added]))
+        placed = ranked.mapInArrow(place, T.StructType([*narrow.schema, *added]))
+        return placed.join(pieces.select("text_no", "piece", "ids"), ["text_no", "piece"]) if keep_ids else placed

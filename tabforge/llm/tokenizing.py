@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-_CACHED_WORDS = 1_000_000
+_CACHED_BYTES = 96 << 20
+_ENTRY_BYTES = 200  # of a remembered word, besides four times its letters
 _LONG_WORD = 500
 _TEXTS_AT_ONCE = 256
 
@@ -52,12 +53,19 @@ class _WordIds:
                 body = token.removesuffix(mark)
                 ranks[bytes(letters[c] for c in body) + b" " * (body != token)] = rank
         self.known: dict[bytes, bytes] = {}
+        self._room = _CACHED_BYTES
         self._tokenizer = Tokenizer.from_str(definition)
         self._ranks = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self._split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + r"|\n")
         self._line_end = ranks[b"\n "]
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, met: set[bytes]) -> None:
+        """Encode those of the words that are not known; the others go once the memory is full."""
+        words = met.difference(self.known)
+        self._room -= 4 * sum(map(len, words)) + _ENTRY_BYTES * len(words)
+        if self._room < 0:
+            self.known.clear()
+            words, self._room = met, _CACHED_BYTES
         # Libraries disagree about characters that only the newest Unicode versions know.
         new = {c for c in set(b"".join(words).decode()) if unicodedata.category(c) == "Cn"}
         rare = [w for w in words if len(w) > _LONG_WORD or b"<|" in w or (new and not new.isdisjoint(w.decode()))]
@@ -82,7 +90,7 @@ class WordEncoder:
 
     Such a tokenizer drops blanks, so blank-separated words are independent of
     each other: each worker encodes a word once and remembers it, and starts
-    anew after a million words. The file is read on the driver and sent along,
+    anew when about 96 MB of them are known. The file is read on the driver and sent along,
     so executors need no copy of it.
     """
 
@@ -101,9 +109,7 @@ class WordEncoder:
             bodies = [t or b"" for t in texts[at : at + _TEXTS_AT_ONCE].cast(pa.binary()).to_pylist()]
             # The tokenizer ignores case, except in the names of special tokens.
             split = [(t if b"<|" in t else t.lower()).split() for t in bodies]
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-            ids.learn(set().union(*split).difference(known))
+            ids.learn(set().union(*split))
             for words in split:
                 yield b"".join([known[w] for w in words])
 

@@ -158,6 +158,7 @@ def test_source_mix(docs, nothing):
     rows = mixed_documents(docs, mixture)
     assert rows.columns == docs.columns
     assert sum(len(words(r.text)) for r in rows.collect()) == sum(taken.values())
+    assert all(r.text in TEXTS[r.doc_id] for r in rows.collect() if r.text)
     assert mixed_documents(nothing, mixture).count() == 0
 
 
@@ -209,6 +210,8 @@ def test_packing_round_trip(docs, nothing):
         assert r.offset == ends[r.sequence_id]
         ends[r.sequence_id] += r.length
     assert max(ends.values()) <= 256 and packer.pack(nothing).count() == 0
+    twice = packer.pack(docs.unionAll(docs), keep_ids=True)
+    assert twice.select("text_no", "piece").distinct().count() == twice.count() == 2 * len(rows)
 
 
 def test_token_counts_add_up(docs, nothing):
