@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabforge.operators import metrics
 from tabforge.operators.cleaning import drop_empty_rows
+from tabforge.operators.exact_tree import fit_exact_tree
 from tabforge.operators.features import engineer_features
 from tabforge.operators.folds import exact_folds, hashed_folds
 from tabforge.operators.preprocess import Preprocessor
@@ -23,6 +24,7 @@ from tabforge.operators.training import (
     TrainResult,
     cv_metrics,
     decision_tree as tree_spec,
+    feature_columns,
     fit_full,
     importance_table,
     linear_regression as linear_spec,
@@ -89,6 +91,12 @@ def decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.predict(data).select("row_id", "loaded_at", F.col("prediction").cast("double"))
 
 
+def decision_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nodes of a depth-8 regression tree with exact thresholds, as rules to read or apply elsewhere."""
+    _, cleaned = clean_observations(spark, tables_dir)
+    return fit_exact_tree(cleaned, feature_columns(cleaned, TARGET, ID_COLS), TARGET).rules(spark)
+
+
 def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training-row predictions of a 100-tree forest of depth 10."""
     _, cleaned = clean_observations(spark, tables_dir)
