@@ -194,3 +194,19 @@ def split_features_target(
     if target in df.columns:
         cols.append(q(target).cast("double").alias("label"))
     return df.select(*cols), feats
+
+
+def latest_labelled(tables: list[DataFrame], key: str, version: str, target: str) -> DataFrame:
+    """One row per key of all tables: the labelled row of the latest version, unchanged.
+
+    Of equal versions, the row of the later table wins. Rows without a target
+    never replace others. Keys are reduced before the shuffle, so a key with
+    many versions is never gathered.
+    """
+    columns = tables[0].columns
+    rows = None
+    for order, table in enumerate(tables):
+        labelled = table.where(F.col(target).isNotNull() & ~F.isnan(target)).select(*columns, F.lit(order).alias("_order"))
+        rows = labelled if rows is None else rows.unionByName(labelled)
+    latest = rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*columns), F.struct(version, "_order")).alias("_row"))
+    return latest.select("_row.*")

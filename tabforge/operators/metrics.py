@@ -51,6 +51,29 @@ def prediction_metrics(df: DataFrame, group_cols: list[str]) -> DataFrame:
     )
 
 
+def segment_metrics(scored: DataFrame, attributes: DataFrame, key: str, version: str, columns: list[str], group_cols: list[str]) -> DataFrame:
+    """(group..., column_name, value, n, mean_residual, r2, mae, rmse) for every value of each column.
+
+    A scored row takes the attributes of the latest ``version`` of its key, so
+    it counts once for each column. Keys without attributes have the value null.
+    """
+    latest = attributes.groupBy(key).agg(F.max_by(F.struct(*columns), version).alias("_latest"))
+    found = valid_predictions(scored).join(latest, key, "left")
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"_latest.{c}").alias("value")) for c in columns]
+    rows = found.select(*group_cols, "actual", "predicted", F.inline(F.array(*cells)))
+    err = F.col("actual") - F.col("predicted")
+    groups = [*group_cols, "column_name", "value"]
+    sums = rows.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(err).alias("mean_residual"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err * err).alias("_mse"),
+        F.var_pop("actual").alias("_var"),
+    )
+    r2 = r2_expr(F.col("n"), F.col("_mse") * F.col("n"), F.col("_var"))
+    return sums.select(*groups, "n", "mean_residual", r2.alias("r2"), "mae", F.sqrt("_mse").alias("rmse"))
+
+
 def summarize_folds(fold_metrics: DataFrame, group_cols: list[str]) -> DataFrame:
     """The seven reported metrics per group from per-fold and full-fit metric rows.
 

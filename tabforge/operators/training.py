@@ -398,9 +398,9 @@ def cv_metrics(result: TrainResult) -> DataFrame:
     return m.select("model_name", (F.col("fold") - 1).cast("int").alias("fold"), "n", "r2", "mae", "rmse")
 
 
-def importance_table(result: TrainResult) -> DataFrame:
-    """The best model's features ranked by importance (rank 1 largest, ties to lower position)."""
-    spark = result.fold_predictions.sparkSession
+def importance_table(result: TrainResult | None) -> DataFrame:
+    """The best model's features ranked by importance (rank 1 largest, ties to lower position); none before training."""
+    spark = _active_spark()
     schema = "position int, feature_name string, importance double, rank int"
     if result is None or result.best_name is None:
         return spark.createDataFrame([], schema)

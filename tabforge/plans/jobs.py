@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.operators import metrics, profile
+from tabforge.operators.cleaning import latest_labelled
 from tabforge.operators.features import engineer_features
 from tabforge.operators.histograms import histogram_columns, histograms
 from tabforge.operators.preprocess import Preprocessor
 from tabforge.operators.training import Trainer, TrainResult
-from tabforge.plans.tables import CSV_ID_COLS, ID_COLS, TARGET, csv_lines, observations
-from tabforge.session import output_path
-from tabforge.sources.csv import read_csv, scan_lines, type_report, write_csv
+from tabforge.plans.tables import CSV_ID_COLS, ID_COLS, TARGET, csv_lines, new_observations, observations
+from tabforge.session import output_path, settled
+from tabforge.sources.csv import checked_lines, read_csv, scan_lines, type_report, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +39,16 @@ MEASUREMENT_COLUMNS = [
 ]
 
 
+# The columns that landed CSV files may hold.
+LANDED_SCHEMA = (
+    T.StructType().add("row_id", T.LongType())
+    .add("feature_1", T.DoubleType()).add("feature_2", T.DoubleType()).add("feature_3", T.DoubleType())
+    .add("feature_4", T.DoubleType()).add("feature_5", T.DoubleType())
+    .add("category_a", T.StringType()).add("category_b", T.StringType()).add("target", T.DoubleType())
+    .add("flag", T.BooleanType()).add("day", T.StringType()).add("note", T.StringType())
+)
+
+
 def _landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         return csv_lines(spark, tables_dir)
@@ -192,3 +203,24 @@ def end_to_end_csv(spark: SparkSession, tables_dir: str, output_dir: str | None
         raise ValueError(f"target column {target!r} is in none of the landed files")
     out, _ = run_pipeline(scanned, output_dir or output_path(spark, "end_to_end_csv"), target, CSV_ID_COLS)
     return out
+
+
+def csv_quarantine_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check landed CSV records against the declared columns.
+
+    Writes below the output folder (overwriting): ``records``, the good ones
+    as a typed table, and ``quarantine``, the bad ones with reason and text.
+    """
+    checked = settled(checked_lines(_landed_lines(spark, tables_dir), LANDED_SCHEMA, TARGET), "csv-checked")
+    root = output_dir or output_path(spark, "csv_quarantine_job")
+    checked.where("reason IS NULL").select("file_name", "line_no", "record.*").write.mode("overwrite").parquet(f"{root}/records")
+    checked.where("reason IS NOT NULL").drop("record").write.mode("overwrite").parquet(f"{root}/quarantine")
+    return checked.drop("record")
+
+
+def refresh_training_table_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The next training table: the latest labelled measurement of every key, new rows included (overwriting)."""
+    path = output_dir or output_path(spark, "refresh_training_table_job")
+    rows = latest_labelled([observations(spark, tables_dir), new_observations(spark, tables_dir)], "row_id", "loaded_at", TARGET)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

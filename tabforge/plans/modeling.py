@@ -123,7 +123,11 @@ def fold_predictions(spark: SparkSession, tables_dir: str, output_dir: str | Non
     path = output_dir or output_path(spark, "fold_predictions")
     earlier = written_table(spark, path)
     last = earlier.agg(F.max("run_id")).first()[0] if earlier is not None else None
-    rows.withColumn("run_id", F.lit((last or 0) + 1).cast("bigint")).write.mode("append").parquet(path)
+    run = rows.select(
+        F.lit((last or 0) + 1).cast("bigint").alias("run_id"), "model_name", "fold", "row_id", "actual", "predicted",
+        F.current_timestamp().alias("scored_at"),
+    )
+    run.write.mode("append").parquet(path)
     return rows
 
 
@@ -219,3 +223,10 @@ def results_json_sink(spark: SparkSession, tables_dir: str, output_dir: str | No
     path = output_dir or output_path(spark, "results_json")
     docs.write.mode("overwrite").partitionBy("run_id").option("ignoreNullFields", "false").json(path)
     return docs
+
+
+def error_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error and bias of every run and model, for each site and category of the scored rows."""
+    held_out = _predictions(spark, tables_dir).where(F.col("fold").isNotNull())
+    columns = ["site", "category_a", "category_b"]
+    return metrics.segment_metrics(held_out, observations(spark, tables_dir), "row_id", "loaded_at", columns, ["run_id", "model_name"])

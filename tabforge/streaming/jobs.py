@@ -168,17 +168,20 @@ def stream_deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_evaluation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven metrics per run and model, kept current as prediction rows arrive."""
     root = job_root(spark, "stream_evaluation_summary", tables_dir)
-    src = metrics.valid_predictions(stream_table(spark, tables_dir, "predictions"))
+    src = stream_table(spark, tables_dir, "predictions")
+    # Rows without both values count for no metric, but still tell which runs have folds.
+    actual, predicted = (F.nanvl(c, F.lit(None).cast("double")) for c in ("actual", "predicted"))
+    src = src.withColumns({"actual": F.when(predicted.isNotNull(), actual), "predicted": predicted})
     err = F.col("actual") - F.col("predicted")
     sums = src.groupBy("run_id", "model_name", "fold").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("actual").alias("n"),
         F.sum(err * err).alias("_sse"),
         F.sum(F.abs(err)).alias("_sae"),
         F.var_pop("actual").alias("_var"),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        per_fold = batch.select(
+        per_fold = batch.where("n > 0").select(
             "run_id",
             "model_name",
             "fold",
@@ -186,7 +189,7 @@ def stream_evaluation_summary(spark: SparkSession, tables_dir: str) -> DataFrame
             (F.col("_sae") / F.col("n")).alias("mae"),
             F.sqrt(F.col("_sse") / F.col("n")).alias("rmse"),
         )
-        runs = per_fold.where(F.col("fold").isNotNull()).select("run_id").distinct()
+        runs = batch.where(F.col("fold").isNotNull()).select("run_id").distinct()
         summary = metrics.summarize_folds(per_fold.join(runs, "run_id", "left_semi"), ["run_id", "model_name"])
         summary.write.mode("overwrite").parquet(f"{root}/table")
 
