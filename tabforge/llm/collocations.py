@@ -26,8 +26,8 @@ from tabforge.llm.tables import stored
 from tabforge.llm.words import mix, text_blocks
 from tabforge.session import ship_package
 
-_BLOCK_BYTES = 1 << 22
-_PHRASES_AT_ONCE = 2_000_000
+_BLOCK_BYTES = 1 << 21
+_PHRASES_AT_ONCE = 1_000_000
 _MERGED_AT_ONCE = 4_000_000
 
 _WORD, _BLANK, _BREAK = 0, 1, 2
