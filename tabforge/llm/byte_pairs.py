@@ -30,7 +30,8 @@ _NO_PAIR = np.int32(np.iinfo(np.int32).max)
 _WIDEST_ROW = 256
 _CELLS = 1 << 20  # of a matrix
 _STRIP = 1 << 20  # characters split at once
-_CACHE_BYTES = 128 << 20
+_CACHE_BYTES = 48 << 20
+_ROWS = 500  # encoded or decoded at once
 _ENTRY_BYTES = 220  # of a remembered piece, besides its own characters
 
 
@@ -157,7 +158,7 @@ class _Pieces:
     def __init__(self, rank_file: bytes) -> None:
         import regex
 
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.ranks = _ranks(rank_file)
         self.pairs = PairRanks(self.ranks)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self._letters = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
@@ -226,9 +227,24 @@ class _Pieces:
         self._learn(new)
 
     def decode(self, ids: bytes) -> bytes:
-        numbers = np.frombuffer(ids, dtype="<u4")
-        strips = (numbers[at : at + _STRIP].tolist() for at in range(0, len(numbers), _STRIP))
-        return b"".join(b"".join(map(self.tokens.__getitem__, strip)) for strip in strips)
+        return decoded(ids, self.tokens)
+
+
+def decoded(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that the token ids stand for."""
+    numbers = np.frombuffer(ids, dtype="<u4")
+    strips = (numbers[at : at + _STRIP].tolist() for at in range(0, len(numbers), _STRIP))
+    return b"".join(b"".join(map(tokens.__getitem__, strip)) for strip in strips)
+
+
+def _ranks(rank_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
+@functools.cache
+def _tokens(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of each token, all that decoding needs."""
+    return {rank: token for token, rank in _ranks(rank_file).items()}
 
 
 @functools.cache
@@ -237,6 +253,11 @@ def _pieces(rank_file: bytes) -> _Pieces:
     return _Pieces(rank_file)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, _ROWS) for at in range(0, batch.num_rows, _ROWS))
+
+
 @dataclass(frozen=True)
 class BytePairCodec:
     """Token ids of whole texts and back, by the ranks of a byte-level BPE vocabulary.
@@ -260,7 +281,7 @@ class BytePairCodec:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = _pieces(self.rank_file.value)
-            for batch in batches:
+            for batch in _slices(batches):
                 found = pieces.encode([text or "" for text in batch.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["id", "ids"])
 
@@ -272,9 +293,9 @@ class BytePairCodec:
         """``encoded`` with the bytes that its ``ids`` stand for, as ``decoded``; null ids stand for none."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pieces = _pieces(self.rank_file.value)
-            for batch in batches:
-                found = [pieces.decode(ids.as_py() or b"") for ids in batch.column("ids")]
+            tokens = _tokens(self.rank_file.value)
+            for batch in _slices(batches):
+                found = [decoded(ids.as_py() or b"", tokens) for ids in batch.column("ids")]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names=[*batch.schema.names, "decoded"])
 
         ship_package(encoded.sparkSession)
