@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabforge.llm.tokenizing import byte_encoding
+from tabforge.llm.tokenizing import byte_encoding, encode_text
 from tabforge.session import ship_package
 
 Rule = Literal["first", "last", "most"]
@@ -49,7 +49,7 @@ def section_tokens(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
     ``starts_col`` holds the code point at which each section starts, 0 first
     and ascending, as for fields that were joined into one text. Without it,
     or where it is null or empty, sections are the lines, each with its line
-    feed. A null or empty text has one empty section. ``start`` and ``end``
+    feed. A start beyond the text's end counts as its end. A null or empty text has one empty section. ``start`` and ``end``
     are in code points.
     """
     spark = docs.sparkSession
@@ -58,7 +58,7 @@ def section_tokens(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
 
     def sections(data: np.ndarray, chars: np.ndarray, given: list[int] | None) -> np.ndarray:
         if given:
-            return np.searchsorted(chars, np.asarray(given), side="left")
+            return np.searchsorted(chars, np.minimum(given, chars[-1]), side="left")
         lines = np.flatnonzero(data == 10) + 1
         return np.concatenate([[0], lines[lines < len(data)]])
 
@@ -74,7 +74,7 @@ def section_tokens(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", tex
                     chars = np.cumsum((data & 0xC0) != 0x80) - 1  # of each byte
                     whole = np.append(chars, len(text))
                     bounds = sections(data, whole, starts)
-                    tokens = encoding.encode_to_numpy(text, disallowed_special=())
+                    tokens = encode_text(encoding, text)
                     counts = allocate(bounds, np.cumsum(sizes[tokens]), rule)
                     begins = whole[bounds]
                     ids.append(np.full(len(bounds), doc))

@@ -5,16 +5,21 @@ from __future__ import annotations
 import base64
 import functools
 import json
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
+if TYPE_CHECKING:
+    import tiktoken
+
 _CACHED_BYTES = 96 << 20
 _ENTRY_BYTES = 200  # of a remembered word, besides four times its letters
 _LONG_WORD = 500
@@ -118,6 +123,26 @@ class WordEncoder:
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text, however many blanks follow each other.
+
+    The pattern's search for the end of a long run of blanks runs out of stack.
+    Such a run is one piece but for its last blank, which belongs to what
+    follows, so it is taken out and encoded by itself.
+    """
+    parts, at = [], 0
+    for run in _BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()))
+        parts.append(np.array(encoding._encode_single_piece(text[run.start() : end]), dtype=np.uint32))
+        at = end
+    parts.append(encoding.encode_to_numpy(text[at:], disallowed_special=()))
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
 @functools.cache
 def byte_encoding(ranks: bytes) -> tuple[object, np.ndarray]:
     """A byte-level encoding from the text of its rank file, and each token's bytes."""

@@ -171,6 +171,22 @@ def test_secrets(spark, nothing):
     assert find_secrets(nothing).count() == 0
 
 
+def test_the_network_finds_secrets_that_no_pattern_names(spark):
+    rng = random.Random(8)  # every credential here is made up
+    letters = "ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789"
+    keys = ["".join(rng.choices(letters, k=k)) for k in (20, 24, 32, 40) * 10] + ["live_" + "".join(rng.choices(letters, k=28)) for _ in range(10)]
+    plain = [
+        "section_12_of_the_manual", "4512463504900732", "2024-03-17-report-final", "state-of-the-art", "/var/log/system/today",
+        "Bundesverfassungsgericht", "================", "123e4567-e89b-12d3-a456-426614174000", "INVOICE-2024-000123", "chapter-3-the-long-winter",
+    ]
+    rows = [(i, f"we saw {token} here, and the morning went on") for i, token in enumerate(keys + plain)]
+    rows.append((1000, "x " + "Zm9v" * 2_500_000))
+    found = {r.id: r for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    hits = [i for i, key in enumerate(keys) if found[i].spans == f"network:7:{7 + len(key)}"]
+    assert len(hits) >= 0.9 * len(keys) and len(found) == len(rows)
+    assert [token for i, token in enumerate(plain, start=len(keys)) if found[i].spans] == []
+
+
 def fewest_bins(sizes, room):
     """The smallest number of bins, over all orders in which bins can be filled."""
     best = {0: (0, room)}  # set of packed items: bins closed, room used in the open one
@@ -229,6 +245,33 @@ def test_token_counts_add_up(docs, nothing):
     assert section_tokens(nothing, path).count() == 0
 
 
+def test_token_counts_by_line_and_by_given_starts(spark):
+    from tabforge.llm.tokenizing import byte_encoding
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        encoding = byte_encoding(file.read())[0]
+    blanks = " " * 1_000_000
+    texts = ["one two\n\nthree é 字\n", f"a{blanks}b\nc", "abcdef", None, "\u3000" * 1200 + "\n9"]
+    starts = [None, None, [0, 3, 50], [0], []]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").join(
+        spark.createDataFrame([*enumerate(starts)], "doc_id long, starts array<int>"), "doc_id"
+    )
+    got = {}
+    for r in section_tokens(docs, path, starts_col="starts").orderBy("id", "section").collect():
+        got.setdefault(r.id, []).append((r.start, r.end, r.n_tokens))
+    want = Counter()  # tokens by the line of their first byte, one token at a time
+    data, at = texts[0].encode(), 0
+    for token in encoding.encode_ordinary(texts[0]):
+        want[data[:at].count(b"\n")] += 1
+        at += len(encoding.decode_single_token_bytes(token))
+    assert [n for _, _, n in got[0]] == [want[i] for i in range(3)]
+    head = len(encoding.encode_ordinary("a" + " " * 999 + "b\n")) + len(blanks) - 999
+    assert [n for _, _, n in got[1]] == [head, 1]
+    assert [(a, b) for a, b, _ in got[2]] == [(0, 3), (3, 6), (6, 6)] and got[3] == [(0, 0, 0)]
+    assert sum(n for _, _, n in got[4]) == len(encoding.encode_ordinary(texts[4]))
+
+
 def test_toxicity_learns_and_sees_misspellings(spark, nothing):
     rng = random.Random(1)
     prose = lambda n: [rng.choice(["river", "stone", "garden", "window", "letter", "morning"]) + rng.choice(["", "s", "like"]) for _ in range(n)]
