@@ -40,7 +40,7 @@ from tabforge.operators.metrics import (
     prediction_metrics,
     summarize_folds,
 )
-from tabforge.session import checkpoint_root
+from tabforge.session import checkpoint_root, settled
 
 log = logging.getLogger(__name__)
 
@@ -234,7 +234,7 @@ def fit_linear_folds(data: DataFrame, features: list[str], label: str, k: int) -
     return fits
 
 
-def _mllib_estimator(spec: ModelSpec, features_col: str, label: str, spark=None):
+def mllib_estimator(spec: ModelSpec, features_col: str, label: str, spark=None):
     if spark is not None:
         # MLlib checkpoints only when the SparkContext names a folder.
         checkpoint_root(spark)
@@ -309,19 +309,25 @@ class Trainer:
         )
         return data.persist(), features
 
-    def fit(self, cleaned: DataFrame) -> TrainResult:
+    def fit(self, cleaned: DataFrame, full_fits: bool = True) -> TrainResult:
+        """Fit every model on each fold's complement and, with ``full_fits``, on all rows.
+
+        Without them the result has fold predictions and metrics, but no models.
+        """
         data, features = self.prepare(cleaned)
         keys = [c for c in self.id_cols if c in cleaned.columns]
         bad = data.where(F.col(self.target).isNull() | F.isnan(self.target)).limit(1).count()
         if bad:
             raise ValueError(f"target column {self.target!r} has missing values; training needs every target")
         models: dict[str, FittedModel] = {}
-        pieces = []
+        pieces, cached = [], [data]
         base_cols = [*[q(c) for c in keys], F.col(self.target).alias("actual")]
         for spec in self.models:
             if spec.kind == "linear":
                 fits = fit_linear_folds(data, features, self.target, self.k)
                 for f, (b0, beta) in fits.items():
+                    if f is None and not full_fits:
+                        continue
                     m = FittedModel(spec.name, "linear", features, b0, [float(b) for b in beta])
                     rows = data if f is None else data.where(F.col("_fold") == f)
                     pieces.append(self._rows(rows, spec.name, f, base_cols, m.prediction()))
@@ -329,11 +335,12 @@ class Trainer:
                         models[spec.name] = m
                 continue
             vec = VectorAssembler(inputCols=features, outputCol="_features").transform(data).persist()
-            folds = [*range(self.k), None]
+            cached.append(vec)
+            folds = [*range(self.k), *([None] if full_fits else [])]
 
             def fit_one(f, spec=spec, vec=vec):
                 train = vec if f is None else vec.where(F.col("_fold") != f)
-                return _mllib_estimator(spec, "_features", self.target, train.sparkSession).fit(train)
+                return mllib_estimator(spec, "_features", self.target, train.sparkSession).fit(train)
 
             # The fits are independent Spark jobs; submitting them together
             # keeps the cluster busy while each waits on its own shuffles.
@@ -349,9 +356,11 @@ class Trainer:
         preds = pieces[0]
         for p in pieces[1:]:
             preds = preds.unionByName(p)
-        preds = preds.persist()
+        preds = settled(preds, "fold_predictions")
+        for table in cached:
+            table.unpersist()
         per_fold = prediction_metrics(preds.withColumn("run_id", F.lit(0)), ["run_id", "model_name", "fold"])
-        summary = summarize_folds(per_fold, ["run_id", "model_name"]).persist()
+        summary = settled(summarize_folds(per_fold, ["run_id", "model_name"]), "summary")
         best = choose_best(summary, ["run_id"]).collect()[0]["best_model_name"]
         self.result = TrainResult(models, preds, summary, best, features)
         return self.result
@@ -376,12 +385,17 @@ def fit_full(
     """One fit on all rows; returns the model and the rows it was trained on."""
     trainer = Trainer(target, id_cols, k=2, models=[spec], partitions=partitions)
     data, features = trainer.prepare(cleaned)
+    return fit_rows(data, features, spec, target, trainer.k), data
+
+
+def fit_rows(data: DataFrame, features: list[str], spec: ModelSpec, target: str, k: int) -> FittedModel:
+    """One fit on all of a trainer's prepared rows, which lie in ``k`` folds."""
     if spec.kind == "linear":
-        b0, beta = fit_linear_folds(data, features, target, 2)[None]
-        return FittedModel(spec.name, "linear", features, b0, [float(b) for b in beta]), data
+        b0, beta = fit_linear_folds(data, features, target, k)[None]
+        return FittedModel(spec.name, "linear", features, b0, [float(b) for b in beta])
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(data)
-    mllib = _mllib_estimator(spec, "_features", target, vec.sparkSession).fit(vec)
-    return FittedModel(spec.name, spec.kind, features, mllib=mllib), data
+    mllib = mllib_estimator(spec, "_features", target, vec.sparkSession).fit(vec)
+    return FittedModel(spec.name, spec.kind, features, mllib=mllib)
 
 
 def order_summary(summary: DataFrame) -> DataFrame:

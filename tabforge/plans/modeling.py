@@ -30,6 +30,7 @@ from tabforge.operators.training import (
     linear_regression as linear_spec,
     random_forest as forest_spec,
 )
+from tabforge.operators.tuning import tune
 from tabforge.plans.tables import ID_COLS, TARGET, new_observations, observations, predictions
 from tabforge.session import output_path, settled, written_table
 
@@ -44,7 +45,7 @@ def clean_observations(spark: SparkSession, tables_dir: str) -> tuple[Preprocess
 
 
 def train_observations(
-    spark: SparkSession, tables_dir: str, row_features: str | None = None
+    spark: SparkSession, tables_dir: str, row_features: str | None = None, full_fits: bool = True
 ) -> tuple[Preprocessor, Trainer, TrainResult]:
     """Clean and train on the labelled table.
 
@@ -60,7 +61,7 @@ def train_observations(
     pre = Preprocessor(target=TARGET, id_cols=ID_COLS, drop_threshold=0.5)
     cleaned = pre.fit_transform(df)
     trainer = Trainer(target=TARGET, id_cols=ID_COLS, fold_keys=["row_id"], k=5, seed=42)
-    result = trainer.fit(cleaned)
+    result = trainer.fit(cleaned, full_fits)
     return pre, trainer, result
 
 
@@ -106,10 +107,19 @@ def random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out R², MAE and RMSE per model and fold."""
-    _, _, result = train_observations(spark, tables_dir)
+    _, _, result = train_observations(spark, tables_dir, full_fits=False)
     return cv_metrics(result)
 
 
+def tune_models_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cross-validated metrics of trees and forests of several depths; the best candidate is stored, fitted on all rows."""
+    _, cleaned = clean_observations(spark, tables_dir)
+    grid = [linear_spec(), *[tree_spec(max_depth=d) for d in (4, 8, 12)], *[forest_spec(max_depth=d) for d in (5, 10)]]
+    result = tune(cleaned, grid, Trainer(target=TARGET, id_cols=ID_COLS, fold_keys=["row_id"], k=5, seed=42))
+    result.best.save(f"{output_dir or output_path(spark, 'tune_models_job')}/model")
+    return result.summary
+
+
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validated and training metrics per model, 4 decimals."""
     _, _, result = train_observations(spark, tables_dir)
