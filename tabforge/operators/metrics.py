@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabforge.session import settled
+
 # Built-in models in their tie-breaking order.
 MODEL_ORDER = ["LinearRegression", "DecisionTree", "RandomForest"]
 METRIC_NAMES = ["cv_r2_mean", "cv_r2_std", "cv_mae_mean", "cv_rmse_mean", "train_r2", "train_mae", "train_rmse"]
@@ -147,6 +149,20 @@ def leaderboard(summary: DataFrame, group_cols: list[str]) -> DataFrame:
     )
 
 
+def holdout_report(summary: DataFrame, tested: DataFrame) -> DataFrame:
+    """Per model of one run: cross-validated and training R² beside the metrics of its test rows, 4 decimals."""
+    test = prediction_metrics(tested, ["model_name"])
+    best = choose_best(summary, ["run_id"]).select("run_id", "best_model_name")
+    return summary.join(best, "run_id").join(test, "model_name", "left").select(
+        "model_name",
+        "cv_r2_mean",
+        "train_r2",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n_test"),
+        *[F.bround(m, 4).alias(f"test_{m}") for m in ("r2", "mae", "rmse")],
+        F.coalesce(F.col("model_name") == F.col("best_model_name"), F.lit(False)).alias("is_best"),
+    )
+
+
 def results_documents(summary: DataFrame) -> DataFrame:
     """Per run: best model name and a map of model name to its seven metrics."""
     best = choose_best(summary, ["run_id"]).select("run_id", F.col("best_model_name").alias("best_model"))
@@ -169,14 +185,15 @@ def actual_vs_predicted(df: DataFrame, group_cols: list[str], key_cols: list[str
     """Valid full-fit pairs with the bounds of the perfect-fit line per group.
 
     The bounds are a grouped aggregate joined back (one row per group),
-    rather than a window that would put a whole fit in one task; adaptive
-    execution broadcasts them when they turn out small.
+    rather than a window that would put a whole fit in one task. They are
+    written first: Spark then knows their size, and can split a hot group when
+    it does not broadcast them.
     """
     rows = valid_predictions(df)
     bounds = rows.groupBy(*group_cols).agg(
         F.least(F.min("actual"), F.min("predicted")).alias("line_min"),
         F.greatest(F.max("actual"), F.max("predicted")).alias("line_max"),
     )
-    return rows.join(bounds, group_cols).select(
+    return rows.join(settled(bounds, "bounds"), group_cols).select(
         *group_cols, *key_cols, "actual", "predicted", "line_min", "line_max"
     )

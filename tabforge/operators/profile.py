@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -213,9 +213,26 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
+def profile_report(
+    spark: SparkSession, schema: T.StructType, n_rows: int, n_missing: list[int], stats: dict[str, dict], n_duplicates: int
+) -> DataFrame:
+    """The report of ``profile_table`` from statistics already taken; ``stats`` has those of numeric columns."""
+    out = []
+    for i, f in enumerate(schema.fields):
+        pct = None if n_rows == 0 else 100.0 * n_missing[i] / n_rows
+        s = stats.get(f.name)
+        nums = [s[k] for k in ("n", "mean", "std", "min", "q25", "q50", "q75", "max")] if s else [None] * 8
+        out.append((i, f.name, f.dataType.simpleString(), n_missing[i], pct, *nums, n_rows, len(schema.fields), n_duplicates))
+    report = (
+        "position int, column_name string, data_type string, n_missing bigint, missing_percent double, "
+        "n_values bigint, mean double, std double, min double, q25 double, q50 double, q75 double, "
+        "max double, n_rows bigint, n_columns int, n_duplicates bigint"
+    )
+    return spark.createDataFrame(out, report).withColumn("missing_percent", F.bround(F.col("missing_percent"), 2))
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """One report row per column: schema, missing values, numeric summary and table totals."""
-    spark = df.sparkSession
     fields = df.schema.fields
     num_cols = [f.name for f in fields if is_numeric_type(f.dataType)]
     aggs = [F.count(F.lit(1)).alias("n_rows")]
@@ -225,24 +242,7 @@ def profile_table(df: DataFrame) -> DataFrame:
     stats = numeric_stats(df, num_cols) if num_cols else {}
     n_dup = int(duplicate_count(df).collect()[0]["n_duplicates"])
     log.info("profile: shape (%d, %d), %d duplicate rows", n_rows, len(fields), n_dup)
-    out = []
-    for i, f in enumerate(fields):
-        n_missing = int(row[f"m{i}"])
-        pct = None if n_rows == 0 else 100.0 * n_missing / n_rows
-        s = stats.get(f.name)
-        nums = (
-            [s["n"], s["mean"], s["std"], s["min"], s["q25"], s["q50"], s["q75"], s["max"]]
-            if s
-            else [None] * 8
-        )
-        out.append((i, f.name, f.dataType.simpleString(), n_missing, pct, *nums, n_rows, len(fields), n_dup))
-    schema = (
-        "position int, column_name string, data_type string, n_missing bigint, missing_percent double, "
-        "n_values bigint, mean double, std double, min double, q25 double, q50 double, q75 double, "
-        "max double, n_rows bigint, n_columns int, n_duplicates bigint"
-    )
-    result = spark.createDataFrame(out, schema)
-    return result.withColumn("missing_percent", F.bround(F.col("missing_percent"), 2))
+    return profile_report(df.sparkSession, df.schema, n_rows, [int(row[f"m{i}"]) for i in range(len(fields))], stats, n_dup)
 
 
 def outlier_fences(df: DataFrame, cols: list[str], approximate: bool = False) -> dict[str, tuple]:

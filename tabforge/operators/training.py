@@ -25,6 +25,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -412,6 +413,17 @@ def cv_metrics(result: TrainResult) -> DataFrame:
     return m.select("model_name", (F.col("fold") - 1).cast("int").alias("fold"), "n", "r2", "mae", "rmse")
 
 
+def test_predictions(result: TrainResult, cleaned: DataFrame, target: str) -> DataFrame:
+    """(model_name, actual, predicted) of every trained model for cleaned rows that no fit has seen."""
+    scored = [
+        model.predict(cleaned).select(
+            F.lit(name).alias("model_name"), q(target).cast("double").alias("actual"), F.col("prediction").alias("predicted")
+        )
+        for name, model in result.models.items()
+    ]
+    return reduce(DataFrame.unionByName, scored)
+
+
 def importance_table(result: TrainResult | None) -> DataFrame:
     """The best model's features ranked by importance (rank 1 largest, ties to lower position); none before training."""
     spark = _active_spark()
@@ -439,4 +451,5 @@ __all__ = [
     "cv_metrics",
     "importance_table",
     "order_summary",
+    "test_predictions",
 ]

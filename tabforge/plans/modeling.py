@@ -18,6 +18,7 @@ from tabforge.operators.cleaning import drop_empty_rows
 from tabforge.operators.exact_tree import fit_exact_tree
 from tabforge.operators.features import engineer_features
 from tabforge.operators.folds import exact_folds, hashed_folds
+from tabforge.operators.group_effects import group_effects
 from tabforge.operators.preprocess import Preprocessor
 from tabforge.operators.training import (
     Trainer,
@@ -27,6 +28,7 @@ from tabforge.operators.training import (
     feature_columns,
     fit_full,
     importance_table,
+    test_predictions,
     linear_regression as linear_spec,
     random_forest as forest_spec,
 )
@@ -85,6 +87,15 @@ def linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def site_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each site reads above or below the others, readings and categories accounted for."""
+    pre, cleaned = clean_observations(spark, tables_dir)
+    features = [c for c in feature_columns(cleaned, TARGET, ID_COLS) if c != "site"]
+    names = pre.state.vocabulary_table().where("column_name = 'site'").select("value", "code")
+    effects = group_effects(cleaned, "site", features, TARGET).withColumnRenamed("site", "code")
+    return effects.join(names, "code").select(F.col("value").alias("site"), "n_rows", "raw_difference", "effect")
+
+
 def decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training-row predictions of a depth-8 regression tree."""
     _, cleaned = clean_observations(spark, tables_dir)
@@ -149,6 +160,15 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("row_id", F.lit(result.best_name).alias("model_name"), F.col("prediction").cast("double"))
 
 
+def holdout_evaluation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and choose on the labelled table, then test every model on newly labelled rows.
+
+    The best model is the one with the highest cross-validated R²; test rows take no part in the choice.
+    """
+    pre, _, result = train_observations(spark, tables_dir)
+    return metrics.holdout_report(result.summary, test_predictions(result, pre.transform(new_observations(spark, tables_dir)), TARGET))
+
+
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best model's features ranked by importance, as the whole job trains it."""
     _, _, result = train_observations(spark, tables_dir, row_features="with_target")

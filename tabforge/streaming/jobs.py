@@ -22,6 +22,8 @@ from tabforge.functions.columns import missing
 from tabforge.operators import metrics
 from tabforge.operators.features import engineer_features
 from tabforge.operators.preprocess import PreprocessModel
+from tabforge.operators.profile import profile_table
+from tabforge.operators.running_profile import running_statistics, updated_report
 from tabforge.operators.training import FittedModel
 from tabforge.plans.modeling import train_observations
 from tabforge.plans.tables import ID_COLS
@@ -157,6 +159,31 @@ def stream_missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/table")
 
 
+def stream_profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile report of the labelled table, published anew after each batch of arriving rows.
+
+    Counts, moments and duplicates are exact; quartiles come from sketches.
+    The number of distinct rows is kept for each batch, so a batch that is
+    repeated after a failure is not counted twice.
+    """
+    _use_rocksdb(spark)
+    root = job_root(spark, "stream_profile_table", tables_dir)
+    src = stream_table(spark, tables_dir, "observations")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = session.read.parquet(f"{root}/distinct/batch_id={batch_id - 1}").first()[0] if batch_id else 0
+        report, distinct = updated_report(batch, src.schema, before)
+        session.createDataFrame([(distinct,)], "n_distinct long").write.mode("overwrite").parquet(
+            f"{root}/distinct/batch_id={batch_id}"
+        )
+        report.write.mode("overwrite").parquet(f"{root}/table")
+
+    run_batches(running_statistics(src), root, handle, output_mode="update")
+    report = written_table(spark, f"{root}/table")
+    return profile_table(spark.createDataFrame([], src.schema)) if report is None else report
+
+
 def stream_deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct labelled row once, as rows arrive; seen rows kept in state."""
     _use_rocksdb(spark)
