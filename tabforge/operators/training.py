@@ -184,7 +184,7 @@ def feature_columns(df: DataFrame, target: str, id_cols: list[str] | tuple) -> l
     return [f.name for f in feats]
 
 
-def _moments(df: DataFrame, cols: list[str], group: str) -> dict:
+def fold_moments(df: DataFrame, cols: list[str], group: str) -> dict:
     """Per group value: (n, mean vector, co-moment matrix) of ``cols``."""
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
@@ -201,7 +201,7 @@ def _moments(df: DataFrame, cols: list[str], group: str) -> dict:
     return out
 
 
-def _merge(parts: list[tuple]) -> tuple:
+def merged_moments(parts: list[tuple]) -> tuple:
     n = sum(p[0] for p in parts)
     mean = sum(p[0] * p[1] for p in parts) / n
     m = sum(p[2] for p in parts)
@@ -227,11 +227,11 @@ def fit_linear_folds(data: DataFrame, features: list[str], label: str, k: int) -
     cols = [*features, label]
     vals = data.select(*[q(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)], F.col("_fold"))
     names = [f"x{i}" for i in range(len(cols))]
-    parts = _moments(vals, names, "_fold")
-    fits = {None: _solve(*_merge(list(parts.values())))}
+    parts = fold_moments(vals, names, "_fold")
+    fits = {None: _solve(*merged_moments(list(parts.values())))}
     for f in range(k):
         rest = [p for g, p in parts.items() if g != f]
-        fits[f] = _solve(*_merge(rest))
+        fits[f] = _solve(*merged_moments(rest))
     return fits
 
 

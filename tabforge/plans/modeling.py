@@ -19,8 +19,11 @@ from tabforge.operators.exact_tree import fit_exact_tree
 from tabforge.operators.features import engineer_features
 from tabforge.operators.folds import exact_folds, hashed_folds
 from tabforge.operators.group_effects import group_effects
+from tabforge.operators.group_models import group_models
+from tabforge.operators.linear_candidates import md5_fold
 from tabforge.operators.preprocess import Preprocessor
 from tabforge.operators.training import (
+    FittedModel,
     Trainer,
     TrainResult,
     cv_metrics,
@@ -96,6 +99,23 @@ def site_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return effects.join(names, "code").select(F.col("value").alias("site"), "n_rows", "raw_difference", "effect")
 
 
+def site_models_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A model for each site where it predicts held-out rows better than the shared one.
+
+    Stores the shared model and each chosen site model (intercept, then one slope a feature), fitted on all their rows.
+    """
+    pre, cleaned = clean_observations(spark, tables_dir)
+    features = [c for c in feature_columns(cleaned, TARGET, ID_COLS) if c != "site"]
+    folded = cleaned.withColumn("fold", md5_fold("row_id", 5, 42))
+    found, shared = group_models(folded, "site", features, TARGET, "fold", 5)
+    names = pre.state.vocabulary_table().where("column_name = 'site'").select(F.col("value").alias("name"), F.col("code").alias("site"))
+    named = found.join(names, "site").drop("site").withColumnRenamed("name", "site")
+    root = output_dir or output_path(spark, "site_models_job")
+    FittedModel("LinearRegression", "linear", ["site", *features], shared[0], shared[1:]).save(f"{root}/shared")
+    named.where("chosen = 'own'").select("site", "model").write.mode("overwrite").parquet(f"{root}/own")
+    return named.select("site", "n_rows", "shared_rmse", "own_rmse", "chosen")
+
+
 def decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training-row predictions of a depth-8 regression tree."""
     _, cleaned = clean_observations(spark, tables_dir)
