@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from tabforge.operators.cleaning import latest_labelled
-from tabforge.operators.training import importance_table
+from tabforge.operators.training import importance_table, linear_regression
 from tabforge.plans import jobs
 from tabforge.sources.csv import checked_lines
 
@@ -44,3 +44,13 @@ def test_the_latest_labelled_row_stays(spark):
 
 def test_no_importances_before_training(spark):
     assert importance_table(None).isEmpty()
+
+
+def test_the_whole_job_trains_on_the_rows_that_have_a_target(spark, tmp_path):
+    # Made-up records; some end before their target.
+    rows = [(i, float(i % 7), None if i % 20 == 0 else float("nan") if i % 20 == 1 else 3.0 * (i % 7)) for i in range(200)]
+    table = spark.createDataFrame(rows, "row_id long, x double, target double")
+    _, result = jobs.run_pipeline(table, str(tmp_path), "target", ["row_id"], models=[linear_regression()])
+    assert result.fold_predictions.where("fold IS NULL").count() == 180
+    diagnostics = spark.read.parquet(f"{tmp_path}/diagnostics")
+    assert diagnostics.count() == 200 and diagnostics.where("predicted IS NULL").isEmpty()
