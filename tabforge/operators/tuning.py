@@ -10,83 +10,22 @@ trees scores held-out rows at every depth.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import q
+from tabforge.operators.forest import Forest
 from tabforge.operators.metrics import prediction_metrics, summarize_folds
-from tabforge.operators.training import FittedModel, ModelSpec, Trainer, fit_linear_folds, fit_rows, mllib_estimator
-from tabforge.session import fresh_path, ship_package
+from tabforge.operators.training import FittedModel, ModelSpec, Trainer, fit_folds, fit_rows
 
 CV_METRICS = ["cv_r2_mean", "cv_r2_std", "cv_mae_mean", "cv_rmse_mean"]
 
 
-@dataclass(frozen=True)
-class TreeNodes:
-    """The nodes of one or many trees as arrays; the children of a leaf are the leaf itself."""
-
-    roots: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    prediction: np.ndarray
-
-    @classmethod
-    def of(cls, model, spark: SparkSession) -> TreeNodes:
-        """The nodes of a fitted tree or forest with numeric features, read from its stored form."""
-        path = fresh_path(spark, "trees")
-        model.save(path)
-        nodes = spark.read.parquet(f"{path}/data")
-        nodes = nodes.select("treeID", "nodeData.*") if "nodeData" in nodes.columns else nodes.withColumn("treeID", F.lit(0))
-        table = nodes.select(
-            "treeID", "id", "prediction", "leftChild", "rightChild", "split.featureIndex",
-            F.get("split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"),
-        ).orderBy("treeID", "id").toPandas()
-        roots = np.flatnonzero(table["id"] == 0)
-        root = roots[np.cumsum(table["id"] == 0) - 1]
-        leaf, own = (table["leftChild"] < 0).to_numpy(), np.arange(len(table))
-        return cls(
-            roots,
-            np.where(leaf, 0, table["featureIndex"]),
-            np.where(leaf, 0.0, table["threshold"]),
-            np.where(leaf, own, root + table["leftChild"]),
-            np.where(leaf, own, root + table["rightChild"]),
-            table["prediction"].to_numpy(),
-        )
-
-    def predict(self, rows: np.ndarray, depths: list[int]) -> np.ndarray:
-        """Predictions (rows x depths) of the trees cut off at each depth, averaged over the trees."""
-        total, every = np.zeros((len(rows), len(depths))), np.arange(len(rows))
-        for root in self.roots:
-            node = np.full(len(rows), root)
-            for level in range(max(depths) + 1):
-                total[:, [d == level for d in depths]] += self.prediction[node][:, None]
-                goes_left = rows[every, self.feature[node]] <= self.threshold[node]
-                node = np.where(goes_left, self.left[node], self.right[node])
-        return total / len(self.roots)
-
-
-def predict_at_depths(df: DataFrame, features: list[str], nodes: TreeNodes, depths: list[int], keep: list[str]) -> DataFrame:
+def predict_at_depths(df: DataFrame, features: list[str], forest: Forest, depths: list[int], keep: list[str]) -> DataFrame:
     """(keep..., depth, predicted): every row once for each depth."""
-    spark = df.sparkSession
-    ship_package(spark)
-    sent = spark.sparkContext.broadcast(nodes)
-
-    @F.pandas_udf("array<double>")
-    def score(parts: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for columns in parts:
-            rows = np.column_stack([c.to_numpy(dtype=np.float64) for c in columns])
-            yield pd.Series(list(sent.value.predict(rows, depths)))
-
-    scored = df.select(*map(q, keep), score(*[q(c) for c in features]).alias("_scores"))
+    scored = df.select(*map(q, keep), forest.scores(df.sparkSession, features, depths).alias("_scores"))
     cells = [F.struct(F.lit(d).alias("depth"), F.col("_scores")[i].alias("predicted")) for i, d in enumerate(depths)]
     return scored.select(*map(q, keep), F.inline(F.array(*cells)))
 
@@ -107,34 +46,23 @@ def tune(cleaned: DataFrame, candidates: list[ModelSpec], trainer: Trainer) -> T
     the cross-validated metrics rounded to 4 decimals, and is_best, which marks
     the highest rounded mean R², ties going to the earlier candidate.
     """
-    ship_package(cleaned.sparkSession)  # before the concurrent fits need it
     data, features = trainer.prepare(cleaned)
     target, pieces = trainer.target, []
     groups: dict[str, list[int]] = {}
     for i, spec in enumerate(candidates):
         groups.setdefault(repr((spec.kind, sorted((spec.params | {"maxDepth": None}).items()))), []).append(i)
-    vec = VectorAssembler(inputCols=features, outputCol="_features").transform(data)
-
-    def held_out(members: list[int], fold: int) -> DataFrame:
-        spec = max((candidates[i] for i in members), key=lambda s: s.params["maxDepth"])
-        model = mllib_estimator(spec, "_features", target, vec.sparkSession).fit(vec.where(F.col("_fold") != fold))
-        depths = sorted({candidates[i].params["maxDepth"] for i in members})
-        scored = predict_at_depths(data.where(F.col("_fold") == fold), features, TreeNodes.of(model, data.sparkSession), depths, [target, "_fold"])
-        numbers = [F.struct(F.lit(i + 1).alias("candidate"), F.lit(candidates[i].params["maxDepth"]).alias("_at")) for i in members]
-        return scored.select("*", F.inline(F.array(*numbers))).where("depth = _at").select("candidate", "_fold", F.col(target).alias("actual"), "predicted")
-
-    fits = []
     for members in groups.values():
-        if candidates[members[0]].kind != "linear":
-            fits += [(members, fold) for fold in range(trainer.k)]
-            continue
-        for fold, (intercept, beta) in fit_linear_folds(data, features, target, trainer.k).items():
-            if fold is not None:
-                model = FittedModel("", "linear", features, intercept, [float(b) for b in beta])
-                rows = data.where(F.col("_fold") == fold)
-                pieces += [rows.select(F.lit(i + 1).alias("candidate"), "_fold", F.col(target).alias("actual"), model.prediction().alias("predicted")) for i in members]
-    with ThreadPoolExecutor(max_workers=trainer.k) as pool:
-        pieces += pool.map(lambda fit: held_out(*fit), fits)
+        spec = max((candidates[i] for i in members), key=lambda s: s.params.get("maxDepth", 0))
+        depths = sorted({candidates[i].params.get("maxDepth") for i in members}) if spec.kind != "linear" else []
+        numbers = [F.struct(F.lit(i + 1).alias("candidate"), F.lit(candidates[i].params.get("maxDepth")).cast("int").alias("_at")) for i in members]
+        for fold, model in fit_folds(data, features, spec, target, trainer.k, list(range(trainer.k))).items():
+            rows = data.where(F.col("_fold") == fold)
+            if depths:
+                scored = predict_at_depths(rows, features, model.forest, depths, [target, "_fold"])
+            else:
+                scored = rows.select(q(target), "_fold", F.lit(None).cast("int").alias("depth"), model.prediction().alias("predicted"))
+            scored = scored.select("*", F.inline(F.array(*numbers))).where(F.col("depth").eqNullSafe(F.col("_at")))
+            pieces.append(scored.select("candidate", "_fold", q(target).alias("actual"), "predicted"))
     scored = pieces[0]
     for piece in pieces[1:]:
         scored = scored.unionByName(piece)
