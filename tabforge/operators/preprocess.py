@@ -214,10 +214,15 @@ def _encode(df: DataFrame, st: PreprocessState, unseen: int | None) -> DataFrame
                 code = F.when(q(c).isNotNull(), F.coalesce(code, F.lit(unseen).cast("bigint")))
             out = out.withColumn(tmp, code)
         else:
+            # A shuffle would send all missing values to one task. They match no
+            # code, so a second key, 0 for every value, spreads them by their rows.
             table = st.vocabulary.where(F.col("column_name") == c).select(
-                F.col("value").alias(f"_v_{tmp}"), F.col("code").alias(tmp)
+                F.col("value").alias(f"_v_{tmp}"), F.pmod("code", F.lit(1)).alias(f"_z_{tmp}"), F.col("code").alias(tmp)
             )
-            out = out.join(table, q(c) == F.col(f"_v_{tmp}"), "left").drop(f"_v_{tmp}")
+            row = F.xxhash64(*[q(f.name) for f in out.schema.fields if isinstance(f.dataType, T.AtomicType)])
+            out = out.withColumn(f"_s_{tmp}", F.when(q(c).isNull(), row).otherwise(F.lit(0).cast("bigint")))
+            keys = (q(c) == F.col(f"_v_{tmp}")) & (F.col(f"_s_{tmp}") == F.col(f"_z_{tmp}"))
+            out = out.join(table, keys, "left").drop(f"_v_{tmp}", f"_z_{tmp}", f"_s_{tmp}")
             if unseen is not None:
                 out = out.withColumn(tmp, F.when(q(c).isNotNull(), F.coalesce(F.col(tmp), F.lit(unseen).cast("bigint"))))
         out = out.withColumn(c, F.col(tmp)).drop(tmp)
