@@ -23,6 +23,7 @@ from tabforge.llm.words import mix, split_words, text_blocks
 from tabforge.session import ship_package
 
 _SLOTS_AT_ONCE = 1 << 14
+_ROWS_AT_ONCE = 500
 
 
 def source_targets(sizes: list[int], weights: list[float], total: float, most: float = 2.0) -> list[float]:
@@ -186,12 +187,15 @@ def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture(), id_col: str =
     _, used = mixture.mix(docs, id_col, text_col, source_col)
     again = used.groupBy("id", "begin", "words").agg(F.count("*").alias("times"))
     runs = again.groupBy("id").agg(F.collect_list(F.struct("begin", "words", "times")).alias("runs"))
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    # The text goes beside the other columns, so that no task holds it twice.
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
+    row = F.struct(*others, F.col(text_col).isNotNull().alias("_has_text")).alias("row")
     joined = docs.select(row, F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(runs, "id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, bounds in text_blocks(batch, "text"):
+        parts = (batch.slice(i, _ROWS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, _ROWS_AT_ONCE))
+        for part in parts:
+            for rows, data, bounds in text_blocks(part, "text"):
                 starts, _, first = split_words(data, bounds)
                 take, texts = [], []
                 for i, found in enumerate(rows.column("runs").to_pylist()):
@@ -212,6 +216,6 @@ def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture(), id_col: str =
 
     ship_package(docs.sparkSession)
     done = joined.select("row", "text", "runs").mapInArrow(cut, joined.select("row", "text").schema)
-    text = F.when(F.col(f"row.`{text_col}`").isNotNull(), F.col("text"))
+    text = F.when(F.col("row._has_text"), F.col("text"))
     new = {text_col: text} | ({length_col: F.char_length(text).cast("long")} if length_col in docs.columns else {})
     return done.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
