@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions.columns import q
-from tabforge.operators.forest import Forest
+from tabforge.operators.forest import BinnedRows, Forest
 from tabforge.operators.metrics import prediction_metrics, summarize_folds
-from tabforge.operators.training import FittedModel, ModelSpec, Trainer, fit_folds, fit_rows
+from tabforge.operators.training import FittedModel, ModelSpec, Trainer, fit_folds
 
 CV_METRICS = ["cv_r2_mean", "cv_r2_std", "cv_mae_mean", "cv_rmse_mean"]
 
@@ -49,13 +49,17 @@ def tune(cleaned: DataFrame, candidates: list[ModelSpec], trainer: Trainer) -> T
     data, features = trainer.prepare(cleaned)
     target, pieces = trainer.target, []
     groups: dict[str, list[int]] = {}
+    binned: dict[int, BinnedRows] = {}  # shared by all candidates with as many bins
     for i, spec in enumerate(candidates):
         groups.setdefault(repr((spec.kind, sorted((spec.params | {"maxDepth": None}).items()))), []).append(i)
     for members in groups.values():
         spec = max((candidates[i] for i in members), key=lambda s: s.params.get("maxDepth", 0))
         depths = sorted({candidates[i].params.get("maxDepth") for i in members}) if spec.kind != "linear" else []
         numbers = [F.struct(F.lit(i + 1).alias("candidate"), F.lit(candidates[i].params.get("maxDepth")).cast("int").alias("_at")) for i in members]
-        for fold, model in fit_folds(data, features, spec, target, trainer.k, list(range(trainer.k))).items():
+        bins = spec.params.get("maxBins")
+        if bins and bins not in binned:
+            binned[bins] = BinnedRows(data, features, target, bins)
+        for fold, model in fit_folds(data, features, spec, target, trainer.k, list(range(trainer.k)), binned.get(bins)).items():
             rows = data.where(F.col("_fold") == fold)
             if depths:
                 scored = predict_at_depths(rows, features, model.forest, depths, [target, "_fold"])
@@ -75,6 +79,9 @@ def tune(cleaned: DataFrame, candidates: list[ModelSpec], trainer: Trainer) -> T
         for i, spec in enumerate(candidates)
     ]
     schema = "candidate int, model_name string, max_depth int, " + ", ".join(f"{m} double" for m in CV_METRICS) + ", is_best boolean"
-    model = fit_rows(data, features, candidates[best], target, trainer.k)
+    chosen = candidates[best]
+    model = fit_folds(data, features, chosen, target, trainer.k, [None], binned.get(chosen.params.get("maxBins")))[None]
+    for held in binned.values():
+        held.release()
     data.unpersist()
     return TuneResult(cleaned.sparkSession.createDataFrame(rows, schema), model, features)

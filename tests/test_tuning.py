@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tabforge.operators import forest
 from tabforge.operators.metrics import prediction_metrics
 from tabforge.operators.training import Trainer, decision_tree, linear_regression, random_forest
 from tabforge.operators.tuning import CV_METRICS, tune
@@ -37,3 +38,11 @@ def test_a_cut_off_tree_scores_like_a_shallow_one(rows):
 def test_equal_candidates_share_the_best_place_by_order(rows):
     tuned = tune(rows, [decision_tree(3), decision_tree(3)], Trainer("y", ["id"], k=2))
     assert [r.is_best for r in tuned.summary.orderBy("candidate").collect()] == [True, False]
+
+
+def test_candidates_share_one_table_of_binned_rows(rows, monkeypatch):
+    made = []
+    start = forest.BinnedRows.__init__
+    monkeypatch.setattr(forest.BinnedRows, "__init__", lambda self, *args: made.append(1) or start(self, *args))
+    tune(rows, [decision_tree(2), decision_tree(3, min_rows_to_split=40), random_forest(2, 2)], Trainer("y", ["id"], k=2))
+    assert made == [1]
