@@ -1,10 +1,12 @@
 """A squared-error regression tree with exact thresholds, grown level by level.
 
-Every distinct value of a feature gets its rank as a code. One pass per level
-counts rows and sums targets by node, feature and code; running sums over the
-codes then give the squared error of every possible split. Running sums are
-taken within ranges of 100,000 codes, and ranges are put together by their
-totals, so no window grows with the table. Only the tree reaches the driver.
+Every distinct value of a feature gets its rank as a code, and codes lie in
+about 500 ranges a feature. One pass per level sums rows and targets by node,
+feature and range. These totals give the squared error of splits between ranges and
+bound that of every split inside one, so a second pass counts single codes only
+in ranges that may hold the best split. Running sums over those codes give
+their squared errors. A range has at most 100,000 codes, so no window grows with
+the table. Only the tree reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from tabforge.functions.columns import q
 from tabforge.functions.ranking import number_rows
 from tabforge.session import settled
 
-CODES_PER_RANGE = 100_000
+RANGES, CODES_PER_RANGE = 500, 100_000  # ranges of a feature, unless they would hold more codes
 TIE = 1e-9  # of a node's own squared error
 
 
@@ -91,27 +93,52 @@ def _coded(df: DataFrame, features: list[str], target: str) -> tuple[DataFrame,
     return settled(coded.agg(F.transform(codes, lambda c: c["code"]).alias("codes")), "tree-codes"), values
 
 
-def _best_splits(rows: DataFrame) -> DataFrame:
-    """The best split of each node of (node, y, spread, codes), with y centred and ``spread`` its squared error.
+def _hopeful_ranges(cells: DataFrame) -> DataFrame:
+    """The ranges of each node and feature that may hold a node's best split, or one that ties with it.
 
-    Returns (node, feature, code, next): the last code that goes left and the first that goes right.
+    Returns (node, feature, range, n0, s0, all, after): rows and targets before the range,
+    rows of the node, and the first code after the range.
     """
-    cells = rows.select("node", "spread", "y", F.posexplode("codes").alias("feature", "code"))
-    counts = cells.groupBy("node", "spread", "feature", "code").agg(F.count("*").alias("n"), F.sum("y").alias("s"))
-    counts = counts.withColumn("range", F.expr(f"code div {CODES_PER_RANGE}"))
-    ranges = counts.groupBy("node", "feature", "range").agg(F.sum("n").alias("rn"), F.sum("s").alias("rs"), F.min("code").alias("first"))
+    y = F.col("y")
+    ranges = cells.groupBy("node", "spread", "feature", "range").agg(
+        F.count("*").alias("n"), F.sum("y").alias("s"), F.sum(y * y).alias("squares"), F.min("code").alias("first"),
+        F.sum(F.greatest(y, F.lit(0.0))).alias("up"), F.sum(F.least(y, F.lit(0.0))).alias("down"),
+    )
     along = Window.partitionBy("node", "feature").orderBy("range")
     before = along.rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select(
-        "node", "feature", "range",
-        F.coalesce(F.sum("rn").over(before), F.lit(0)).alias("n0"), F.coalesce(F.sum("rs").over(before), F.lit(0.0)).alias("s0"),
-        F.sum("rn").over(Window.partitionBy("node", "feature")).alias("all"), F.lead("first").over(along).alias("after"),
+        "*", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n0"), F.coalesce(F.sum("s").over(before), F.lit(0.0)).alias("s0"),
+        F.sum("n").over(Window.partitionBy("node", "feature")).alias("all"), F.lead("first").over(along).alias("after"),
     )
+    n0, s0, n1, s1, every = F.col("n0"), F.col("s0"), F.col("n0") + F.col("n"), F.col("s0") + F.col("s"), F.col("all")
+    gain = lambda total, left: F.when((left > 0) & (left < every), total * total * every / (left.cast("double") * (every - left)))
+    # Targets add up to 0 in a node. Inside a range the sum so far lies between these two.
+    most = F.greatest(F.abs(s0 + F.col("up")), F.abs(s0 + F.col("down")))
+    by_sum = F.greatest(gain(most, n0 + 1), gain(most, F.least(n1, every - 1)))
+    # Nor can splitting a range explain more than its squares.
+    share = lambda total, rows: F.when(rows > 0, total * total / rows).otherwise(0.0)
+    by_squares = share(s0, n0) + share(s1, every - n1) + F.col("squares")
+    ranges = ranges.withColumn("bound", F.least(by_sum, by_squares)).withColumn("known", F.max(gain(s1, n1)).over(Window.partitionBy("node")))
+    hopeful = F.col("known").isNull() | (F.col("bound") >= F.col("known") - 2 * TIE * F.col("spread"))
+    return ranges.where(hopeful).select("node", "feature", "range", "n0", "s0", "all", "after")
+
+
+def _best_splits(rows: DataFrame, widths: list[int]) -> DataFrame:
+    """The best split of each node of (node, y, spread, codes), with y centred and ``spread`` its squared error.
+
+    ``widths`` has the codes in a range of each feature. Returns (node, feature, code, next): the last
+    code that goes left and the first that goes right.
+    """
+    cells = rows.select("node", "spread", "y", F.posexplode("codes").alias("feature", "code"))
+    cells = cells.withColumn("range", F.expr(f"code div array({', '.join(map(str, widths))})[feature]"))
+    ranges = F.broadcast(settled(_hopeful_ranges(cells), "tree-ranges"))
+    keys = ["node", "feature", "range"]
+    counts = cells.join(ranges.select(*keys), keys).groupBy("spread", *keys, "code").agg(F.count("*").alias("n"), F.sum("y").alias("s"))
     within = Window.partitionBy("node", "feature", "range")
     ordered = within.orderBy("code")
     left = F.col("n0") + F.sum("n").over(ordered)
     total = F.col("s0") + F.sum("s").over(ordered)
-    splits = counts.join(ranges, ["node", "feature", "range"]).select(
+    splits = counts.join(ranges, keys).select(
         "node", "spread", "feature", "range", "code", F.coalesce(F.lead("code").over(ordered), "after").alias("next"),
         F.when(left < F.col("all"), total * total * F.col("all") / (left * (F.col("all") - left))).alias("gain"),
     )
@@ -130,6 +157,8 @@ def fit_exact_tree(df: DataFrame, features: list[str], target: str, max_depth: i
     earlier feature wins, then the smaller threshold. An empty table has no tree.
     """
     rows, values = _coded(df, features, target)
+    sizes = {r.feature: r.n for r in values.groupBy("feature").agg(F.count("*").alias("n")).collect()}
+    widths = [min(CODES_PER_RANGE, -(-sizes.get(i, 1) // RANGES)) for i in range(len(features))]
     nodes: dict[int, Node] = {}
     for depth in range(max_depth + 1):
         placed = rows.withColumn("node", _node_of(F.col("codes"), nodes, "code", depth)).where(F.col("node") >= 1 << depth)
@@ -141,7 +170,7 @@ def fit_exact_tree(df: DataFrame, features: list[str], target: str, max_depth: i
         if depth == max_depth or not open_:
             break
         known = F.broadcast(df.sparkSession.createDataFrame(open_, "node int, mean double, spread double"))
-        best = settled(_best_splits(placed.join(known, "node").select("node", (F.col("y") - F.col("mean")).alias("y"), "spread", "codes")), "tree-splits")
+        best = settled(_best_splits(placed.join(known, "node").select("node", (F.col("y") - F.col("mean")).alias("y"), "spread", "codes"), widths), "tree-splits")
         sides = [
             F.broadcast(best).join(values.select("feature", F.col("code").alias(side), F.col("value").alias(name)), ["feature", side]).select("node", name)
             for side, name in (("code", "low"), ("next", "high"))

@@ -58,3 +58,12 @@ def test_tables_that_cannot_be_split(spark):
     assert fit_exact_tree(same.limit(0), ["x"], "y").nodes == {}
     with pytest.raises(ValueError):
         fit_exact_tree(same.selectExpr("x", "nullif(y, 3D) AS y"), ["x"], "y")
+
+
+def test_single_values_are_counted_only_where_the_best_split_may_lie(spark):
+    draw = random.Random(8)
+    rows = [(1, 40.0 * (i >= 2500) - 20 + draw.gauss(0, 1), [i, draw.randrange(5000)]) for i in range(5000)]
+    mean = sum(r[1] for r in rows) / 5000
+    cells = spark.createDataFrame([(1, 2e6, y - mean, f, code, code // 10) for _, y, codes in rows for f, code in enumerate(codes)], "node int, spread double, y double, feature int, code long, range long")
+    kept = {(r.feature, r.range) for r in exact_tree._hopeful_ranges(cells).collect()}
+    assert (0, 249) in kept and len(kept) < 20
