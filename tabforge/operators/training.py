@@ -4,10 +4,9 @@ Three model families are built in, in their tie-breaking order:
 
 * ``LinearRegression``: ordinary least squares with an intercept. All fits of
   a cross-validation come from one aggregate pass that returns, per fold, the
-  row count, the means and the co-moment matrix of the features and label
-  (``covar_pop``, whose merge is numerically stable). The fit for "all folds
-  but k" merges those small matrices on the driver and solves the normal
-  equations there; the data is read once for all six fits.
+  row count, the means and the co-moment matrix of the features and label.
+  The fit for "all folds but k" merges those small matrices on the driver and
+  solves the normal equations there; the data is read once for all six fits.
 * ``DecisionTree`` and ``RandomForest``: trees over binned features; the
   trees of all folds and of the fit on all rows grow together, one pass over
   the rows for each level (``operators.forest``).
@@ -24,10 +23,12 @@ from it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,19 +164,42 @@ def feature_columns(df: DataFrame, target: str, id_cols: list[str] | tuple) -> l
 
 
 def fold_moments(df: DataFrame, cols: list[str], group: str) -> dict:
-    """Per group value: (n, mean vector, co-moment matrix) of ``cols``."""
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    aggs += [F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i, j in pairs]
+    """Per group value: (n, mean vector, co-moment matrix) of ``cols``; a missing value leaves its row out of its own moments only.
+
+    Tasks multiply matrices of rows, and only products summed by group are shuffled.
+    """
+    size = len(cols)
+    # Values are counted from near their means, so that no digits are lost in large sums.
+    near = df.limit(1_000).agg(*[F.avg(c) for c in cols]).first()
+    start = np.array([m if m is not None and np.isfinite(m) else 0.0 for m in near])
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict = {}
+        for batch in batches:
+            groups, *values = batch.columns
+            known = np.column_stack([v.is_valid().to_numpy(zero_copy_only=False) for v in values]).astype(float)
+            rows = np.column_stack([v.to_numpy(zero_copy_only=False) for v in values]) - start
+            rows = np.hstack([known, np.where(known > 0, rows, 0.0)])
+            groups = groups.to_numpy(zero_copy_only=False)
+            for g in np.unique(groups).tolist():
+                own = rows[groups == g]
+                n, sums = found.get(g, (0, 0.0))
+                found[g] = n + len(own), sums + own.T @ own
+        for g, (n, sums) in found.items():
+            cells = np.append(sums.ravel(), n)
+            yield pa.RecordBatch.from_arrays([pa.array([g] * len(cells), pa.int64()), pa.array(range(len(cells)), pa.int64()), pa.array(cells)], names=["group", "cell", "value"])
+
+    rows = df.select(F.col(group).cast("long"), *[F.col(c).cast("double") for c in cols])
+    summed = rows.mapInArrow(products, "group long, cell long, value double").groupBy("group", "cell").agg(F.sum("value").alias("value"))
+    cells: dict[int, np.ndarray] = {}
+    for r in summed.collect():
+        cells.setdefault(r.group, np.zeros(4 * size**2 + 1))[r.cell] = r.value
     out = {}
-    for r in df.groupBy(group).agg(*aggs).collect():
-        n = int(r["_n"])
-        mean = np.array([r[f"m{i}"] for i in range(len(cols))], dtype=float)
-        cov = np.zeros((len(cols), len(cols)))
-        for i, j in pairs:
-            cov[i, j] = cov[j, i] = r[f"c{i}_{j}"]
-        out[r[group]] = (n, mean, cov * n)
+    for g, found in cells.items():
+        n, sums = int(found[-1]), found[:-1].reshape(2 * size, 2 * size)
+        both, first, pairs = sums[:size, :size], sums[size:, :size], sums[size:, size:]
+        with np.errstate(invalid="ignore"):
+            out[g] = (n, start + first.diagonal() / both.diagonal(), (pairs - first * first.T / both) * (n / both))
     return out
 
 
