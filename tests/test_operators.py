@@ -203,6 +203,18 @@ def test_bracketed_quantiles_equal_exact(spark):
     assert kth[("x", 0)] == clean.min() and kth[("x", 4999)] == clean.max()
 
 
+def test_ranks_in_one_bracket_share_a_sketch(spark, monkeypatch):
+    sketched = []
+    run = F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda *args: sketched.append(args) or run(*args))
+    values = np.random.default_rng(4).normal(size=(400, 2))
+    df = spark.createDataFrame([tuple(map(float, v)) for v in values], "x double, y double")
+    found = exact_quantiles(df, ["x", "y"], [0.25, 0.5, 0.75], bracket_limit=399)
+    assert len(sketched) == 2  # one a column, for six ranks each
+    for i, c in enumerate("xy"):
+        assert found[c] == pytest.approx(list(np.quantile(values[:, i], [0.25, 0.5, 0.75])))
+
+
 def test_approximate_quantiles_of_short_columns_are_exact(spark):
     vals = [3.0, 1.0, 10.0, 7.0, None, float("nan"), 8.5]
     df = spark.createDataFrame([(v, None) for v in vals], "x double, empty double")
